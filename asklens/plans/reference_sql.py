@@ -1,0 +1,63 @@
+"""DuckDB SQL stating what some jobs return, used to test them.
+
+Each statement runs over the input tables registered as views under their
+table names.  Only jobs whose whole result is stated exactly appear here.
+"""
+
+from __future__ import annotations
+
+FEED_OFFSET_RANGES = """
+SELECT topic, part_no, count(*) AS messages,
+       count(*) FILTER (WHERE value IS NULL) AS null_values,
+       min(msg_offset) AS min_offset, max(msg_offset) AS max_offset,
+       max(msg_offset) - min(msg_offset) + 1 - count(DISTINCT msg_offset) AS missing,
+       min(msg_ts) AS first_ts, max(msg_ts) AS last_ts
+FROM feed_messages GROUP BY topic, part_no
+"""
+
+LATE_FEED_MESSAGES = """
+SELECT topic, part_no, msg_offset, msg_ts,
+       CAST(epoch_us(prior) - epoch_us(msg_ts) AS BIGINT) AS lateness_us
+FROM (SELECT *, max(msg_ts) OVER (PARTITION BY topic, part_no ORDER BY msg_offset
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+      FROM feed_messages)
+WHERE prior > msg_ts
+"""
+
+TOPIC_DELIVERY_GAPS = """
+SELECT decode(value) AS json_str,
+       count(*) FILTER (WHERE topic = 'qa.live') AS live_copies,
+       count(*) FILTER (WHERE topic = 'qa.raw') AS raw_copies
+FROM feed_messages
+WHERE value IS NOT NULL AND topic IN ('qa.live', 'qa.raw')
+GROUP BY value
+HAVING count(*) FILTER (WHERE topic = 'qa.live') <> count(*) FILTER (WHERE topic = 'qa.raw')
+"""
+
+EFFECTIVE_STOP_WORDS = """
+SELECT word, count(*) AS entries,
+       word <> '' AND regexp_matches(word, '^[a-z0-9{vi}]+$') AS can_match
+FROM stop_words WHERE word IS NOT NULL GROUP BY word
+"""
+
+LABEL_CATALOG_ENTRIES = r"""
+SELECT CAST(regexp_extract(line, '^\s*(\d+):(.*?) \((.*)\)\s*$', 1) AS INTEGER) AS prediction,
+       regexp_extract(line, '^\s*(\d+):(.*?) \((.*)\)\s*$', 2) AS label_text,
+       regexp_extract(line, '^\s*(\d+):(.*?) \((.*)\)\s*$', 3) AS description
+FROM label_catalog WHERE regexp_matches(line, '^\s*(\d+):(.*?) \((.*)\)\s*$')
+"""
+
+
+def _with_alphabet(sql: str) -> str:
+    from asklens.functions.text import VI_LOWER
+
+    return sql.replace("{vi}", VI_LOWER)
+
+
+ORACLES = {
+    "feed_offset_ranges": FEED_OFFSET_RANGES,
+    "late_feed_messages": LATE_FEED_MESSAGES,
+    "topic_delivery_gaps": TOPIC_DELIVERY_GAPS,
+    "effective_stop_words": _with_alphabet(EFFECTIVE_STOP_WORDS),
+    "label_catalog_entries": LABEL_CATALOG_ENTRIES,
+}
