@@ -51,6 +51,7 @@ FEED_SCHEMA = StructType([
 
 _INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _JSON_OBJECT_START = r"^[ \t\r\n]*\{"
+_JSON_OBJECT_END = r"\}[ \t\r\n]*$"
 
 
 def decode_payload(value: Column) -> Column:
@@ -69,8 +70,12 @@ def json_variant(text: Column) -> Column:
 
 
 def is_json_object(text: Column, variant: Column) -> Column:
-    """True when ``text`` is valid JSON whose top value is an object."""
-    return variant.isNotNull() & text.rlike(_JSON_OBJECT_START)
+    """True when ``text`` is valid JSON whose top value is an object.
+
+    The variant parser stops after the first complete value, so text after
+    the closing brace is rejected here.
+    """
+    return variant.isNotNull() & text.rlike(_JSON_OBJECT_START) & text.rlike(_JSON_OBJECT_END)
 
 
 def _field(variant: Column, name: str) -> Column:

@@ -49,9 +49,20 @@ def fault_kind(text: Column, variant: Column | None = None) -> Column:
     ``variant`` is the text already parsed, when the caller has it.
     """
     v = json_variant(text) if variant is None else variant
+    # The variant parser stops after the first complete value; text that
+    # goes on past the end that value's kind must have is malformed.
+    kind = F.schema_of_variant(v)
+    ws = r"[ \t\r\n]*$"
+    ends_right = (F.when(kind.startswith("OBJECT"), text.rlike(r"\}" + ws))
+                  .when(kind.startswith("ARRAY"), text.rlike(r"\]" + ws))
+                  .when(kind == "STRING", text.rlike('"' + ws))
+                  .when(kind == "VOID", text.rlike("null" + ws))
+                  .when(kind == "BOOLEAN", text.rlike("(true|false)" + ws))
+                  .otherwise(text.rlike("[0-9]" + ws)))
+    trailing = ~ends_right
     return (F.when(text.isNull(), F.lit(None))
             .when(text.rlike(r"(?U)^\s*$"), F.lit("blank"))
-            .when(v.isNull(), F.lit("malformed"))
+            .when(v.isNull() | trailing, F.lit("malformed"))
             .when(is_json_object(text, v), F.lit(None))
             .otherwise(F.lit("not_object")))
 

@@ -23,6 +23,12 @@ from asklens.sources.archive import read_archive
 from asklens.sources.catalog import read_stop_words
 
 
+# Relative standard deviation of the distinct-count sketches: 2^16 registers
+# (about 48 KB per group), small enough per group and precise enough that
+# small groups come out exact.
+APPROX_RSD = 0.005
+
+
 def _archive(tables_dir: str) -> str:
     return table_path(tables_dir, common.ARCHIVE)
 
@@ -209,14 +215,14 @@ def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact word occurrences and an HLL++ estimate of distinct content words."""
     occ = words.word_occurrences(common.records(spark, tables_dir), common.stop_list(spark, tables_dir))
     return occ.agg(F.count(F.lit(1)).alias("occurrences"),
-                   F.approx_count_distinct("word", 0.01).alias("distinct_words"))
+                   F.approx_count_distinct("word", APPROX_RSD).alias("distinct_words"))
 
 
 def approx_distinct_urls_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct URLs per creation month (HLL++, 1% relative error)."""
+    """Estimated distinct URLs per creation month (HLL++, 0.5% relative error)."""
     recs = common.records(spark, tables_dir).where(F.col("url").isNotNull())
     staged = recs.select("url", month_year(created_at(F.col("created_date"))).alias("month_year"))
-    return staged.groupBy("month_year").agg(F.approx_count_distinct("url", 0.01).alias("urls"))
+    return staged.groupBy("month_year").agg(F.approx_count_distinct("url", APPROX_RSD).alias("urls"))
 
 
 def approx_question_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
