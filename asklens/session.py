@@ -2,8 +2,10 @@
 
 Jobs that must write before they can answer (models, streaming sinks and
 checkpoints, lineage cuts) put those files under the shared folder the
-session names in ``spark.checkpoint.dir``.  The library never picks a
-machine-local folder on its own: if the setting is missing it fails.
+session names in ``spark.checkpoint.dir``.  When a session leaves that
+setting empty, the jobs use a ``_checkpoints`` folder inside the session's
+warehouse (``spark.sql.warehouse.dir``), which a cluster also shares; the
+library never picks a machine-local temporary folder on its own.
 """
 
 from __future__ import annotations
@@ -19,8 +21,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = warehouse.rstrip("/") + "/_checkpoints"
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
     return root.rstrip("/")
 
 
