@@ -42,9 +42,30 @@ VI_UPPER = "".join(c.upper() for c in VI_LOWER)
 ASCII_LETTERS = "a-zA-Z"
 DIGITS = "0-9"
 
-ALNUM_ALPHABET = ASCII_LETTERS + DIGITS + VI_LOWER + VI_UPPER
-LETTER_ALPHABET = ASCII_LETTERS + VI_LOWER + VI_UPPER
-CLUSTER_ALPHABET = ASCII_LETTERS + DIGITS + VI_LOWER
+
+
+def as_ranges(chars: str) -> str:
+    """A regex character-class body for ``chars`` with consecutive code points as ranges.
+
+    The Vietnamese letters fall in a few runs of Unicode; a class of about
+    twenty ranges is tested several times faster than one of 134 single
+    characters.
+    """
+    points = sorted({ord(c) for c in chars})
+    runs: list[str] = []
+    i = 0
+    while i < len(points):
+        j = i
+        while j + 1 < len(points) and points[j + 1] == points[j] + 1:
+            j += 1
+        runs.append(chr(points[i]) if i == j else f"{chr(points[i])}-{chr(points[j])}")
+        i = j + 1
+    return "".join(runs)
+
+
+ALNUM_ALPHABET = ASCII_LETTERS + DIGITS + as_ranges(VI_LOWER + VI_UPPER)
+LETTER_ALPHABET = ASCII_LETTERS + as_ranges(VI_LOWER + VI_UPPER)
+CLUSTER_ALPHABET = ASCII_LETTERS + DIGITS + as_ranges(VI_LOWER)
 
 
 def squash(text: Column, alphabet: str) -> Column:

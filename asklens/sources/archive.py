@@ -10,14 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from asklens.functions.records import ARCHIVE_SCHEMA, parse_records
+from asklens.sources import spread_scan
 
 
 def read_archive(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Rows ``(json_str)`` of the archive at ``path`` (``parquet`` or ``json``)."""
     reader = spark.read.schema(ARCHIVE_SCHEMA)
     if fmt == "json":
-        return reader.json(path)
-    return reader.format(fmt).load(path).select("json_str")
+        return spread_scan(reader.json(path))
+    return spread_scan(reader.format(fmt).load(path).select("json_str"))
 
 
 def archive_records(spark: SparkSession, path: str, fmt: str = "parquet",

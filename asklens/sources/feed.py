@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from asklens.functions.records import FEED_SCHEMA, decode_payload, parse_records, strict_payload
 from asklens.session import is_file
+from asklens.sources import spread_scan
 
 LIVE_TOPIC = "qa.live"
 ARCHIVE_TOPIC = "qa.raw"
@@ -22,7 +23,7 @@ FEED_COLUMNS = ("topic", "part_no", "msg_offset", "msg_ts", "value")
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """The stored feed as a batch table."""
-    return spark.read.schema(FEED_SCHEMA).parquet(path).select(*FEED_COLUMNS)
+    return spread_scan(spark.read.schema(FEED_SCHEMA).parquet(path).select(*FEED_COLUMNS))
 
 
 def feed_records(feed: DataFrame, keep: tuple[str, ...] = ("topic", "part_no", "msg_offset",

@@ -21,6 +21,8 @@ from urllib.parse import urljoin
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
+from asklens.sources import spread_scan
+
 PAGE_SCHEMA = "page_id bigint, url string, html string"
 
 ARTICLE_SCHEMA = ("page_id bigint, position int, has_link boolean, has_keyword boolean, "
@@ -177,7 +179,7 @@ def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def read_listing_pages(spark: SparkSession, path: str) -> DataFrame:
     """Stored fetches ``(page_id, url, html)``."""
-    return spark.read.schema(PAGE_SCHEMA).parquet(path)
+    return spread_scan(spark.read.schema(PAGE_SCHEMA).parquet(path))
 
 
 def extract_articles(pages: DataFrame) -> DataFrame:
