@@ -48,10 +48,15 @@ def hashed_term_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def train_topic_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fit, save, report and export the topic model; ``(question, prediction)`` per row."""
-    base = run_folder(spark, "topics")
+    """Fit, save, report and export the topic model; ``(question, prediction)`` per row.
+
+    The model is saved, over any earlier one, where the scoring and report
+    jobs of this archive look for it, so they reuse it instead of refitting.
+    """
+    archive = table_path(tables_dir, common.ARCHIVE)
+    base = common.model_folder(spark, archive)
     return jobs.train_topic_model_job(
-        spark, table_path(tables_dir, common.ARCHIVE), model_path=f"{base}/model",
+        spark, archive, model_path=f"{base}/model",
         loss_path=f"{base}/loss", export_path=f"{base}/export",
         predictions_path=f"{base}/predictions")
 
