@@ -142,7 +142,10 @@ def effective_stop_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     stops = read_stop_words(spark, table_path(tables_dir, common.STOP_WORDS)).where(
         F.col("word").isNotNull())
     counted = stops.groupBy("word").agg(F.count(F.lit(1)).alias("entries"))
-    can = (F.col("word") != "") & (clean_alnum(F.col("word")) == F.col("word"))
+    # A token never holds a space, so a phrase can never match even though
+    # cleaning leaves it unchanged.
+    can = ((F.col("word") != "") & ~F.col("word").contains(" ")
+           & (clean_alnum(F.col("word")) == F.col("word")))
     return counted.select("word", "entries", can.alias("can_match"))
 
 
