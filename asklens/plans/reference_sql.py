@@ -24,16 +24,6 @@ FROM (SELECT *, max(msg_ts) OVER (PARTITION BY topic, part_no ORDER BY msg_offse
 WHERE prior > msg_ts
 """
 
-TOPIC_DELIVERY_GAPS = """
-SELECT decode(value) AS json_str,
-       count(*) FILTER (WHERE topic = 'qa.live') AS live_copies,
-       count(*) FILTER (WHERE topic = 'qa.raw') AS raw_copies
-FROM feed_messages
-WHERE value IS NOT NULL AND topic IN ('qa.live', 'qa.raw')
-GROUP BY value
-HAVING count(*) FILTER (WHERE topic = 'qa.live') <> count(*) FILTER (WHERE topic = 'qa.raw')
-"""
-
 EFFECTIVE_STOP_WORDS = """
 SELECT word, count(*) AS entries,
        word <> '' AND regexp_matches(word, '^[a-z0-9{vi}]+$') AS can_match
@@ -57,7 +47,6 @@ def _with_alphabet(sql: str) -> str:
 ORACLES = {
     "feed_offset_ranges": FEED_OFFSET_RANGES,
     "late_feed_messages": LATE_FEED_MESSAGES,
-    "topic_delivery_gaps": TOPIC_DELIVERY_GAPS,
     "effective_stop_words": _with_alphabet(EFFECTIVE_STOP_WORDS),
     "label_catalog_entries": LABEL_CATALOG_ENTRIES,
 }
