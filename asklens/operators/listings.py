@@ -5,7 +5,9 @@ date becomes ``N/A``.  Accepted records are numbered 0, 1, 2, ... by page
 id, then position, across all pages, without a one-task window: pages are
 cut into ranges by approximate quantiles of the page id, articles are
 numbered inside their range, and each range starts after the accepted
-articles of the ranges before it.
+articles of the ranges before it.  The records are read three times
+(quantiles, range sizes, numbering), so they are checkpointed once to the
+session's shared checkpoint folder and the pages are parsed only once.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from asklens.functions.text import clean_title, collapse_space
+from asklens.session import checkpoint_root
 
 NO_LINK = "no_link"
 NO_KEYWORD = "no_keyword"
@@ -53,6 +56,8 @@ def rejected(fields: DataFrame) -> DataFrame:
 def number_records(records: DataFrame, ranges: int | None = None) -> DataFrame:
     """Add ``index_question``: 0-based order of (page_id, position) over all rows."""
     spark = records.sparkSession
+    checkpoint_root(spark)
+    records = records.checkpoint()
     n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     qs = [i / n for i in range(1, n)]
     bounds = records.agg(F.percentile_approx("page_id", qs, 10_000).alias("b")).first()["b"] if qs else []
