@@ -2,7 +2,6 @@
 
 from collections import Counter
 
-
 from asklens.operators import listings as lst
 from asklens.plans import listings
 from asklens.sources.listings import PAGE_SCHEMA, extract_articles
