@@ -8,9 +8,10 @@ chain it.
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from asklens.operators import records as rec_ops
 from asklens.operators import tfidf, topics
@@ -87,14 +88,21 @@ def train_topic_model_job(spark: SparkSession, archive_path: str, model_path: st
     error) are also stored, for the cluster reports.
     """
     rows = topics.training_rows(archive_records(spark, archive_path)).select("question", "tags")
-    model = topics.fit_topic_model(rows, k=k, seed=seed, max_iter=max_iter)
-    model.write().overwrite().save(model_path)
-    model = PipelineModel.load(model_path)
-    scored = topics.squared_errors(spark, model, topics.assign(model, rows))
-    keep = scored.select("question", "tags", topics.CLEAN_COL, "prediction", "squared_error")
-    if predictions_path:
-        snapshot_overwrite(keep, predictions_path)
-        keep = spark.read.parquet(predictions_path)
+    # The rows are parsed and featurised once; fitting and scoring both read
+    # the persisted features.
+    features = Pipeline(stages=topics.feature_stages()).fit(rows)
+    featurised = features.transform(rows).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        km = topics.fit_kmeans(featurised, k=k, seed=seed, max_iter=max_iter)
+        model = PipelineModel(stages=[*features.stages, km])
+        model.write().overwrite().save(model_path)
+        scored = topics.squared_errors(spark, model, km.transform(featurised))
+        keep = scored.select("question", "tags", topics.CLEAN_COL, "prediction", "squared_error")
+        if predictions_path:
+            snapshot_overwrite(keep, predictions_path)
+            keep = spark.read.parquet(predictions_path)
+    finally:
+        featurised.unpersist()
     snapshot_overwrite(topics.loss(keep, k), loss_path)
     cluster_export(keep.select("question", "prediction"), export_path)
     return keep.select("question", "prediction")
