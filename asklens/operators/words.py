@@ -101,7 +101,10 @@ def top_per_group(counts: DataFrame, group: str | list[str], n: int = 10,
     """The ``n`` items with greatest measure in each group, ties by item; ``rank`` 1..n.
 
     Counts are already aggregated, so each group holds one row per distinct
-    item; a window ranks within groups, and its sort spills when large.
+    item.  Ranking with ``row_number`` and keeping ``rank <= n`` lets Spark
+    plan a partial group limit before the shuffle: each task sends at most
+    ``n`` rows per group, so a hot group (a tag on a quarter of all records)
+    never gathers its whole vocabulary in one task.
     """
     groups = [group] if isinstance(group, str) else group
     w = Window.partitionBy(*groups).orderBy(F.col(measure).desc(), F.col(item).asc())
