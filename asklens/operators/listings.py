@@ -19,6 +19,10 @@ from pyspark.sql import functions as F
 from asklens.functions.text import clean_title, collapse_space
 from asklens.session import checkpoint_root
 
+# Up to this many distinct page URLs are broadcast to the archive scan
+# instead of shuffling every archive URL.
+BROADCAST_URL_LIMIT = 2_000_000
+
 NO_LINK = "no_link"
 NO_KEYWORD = "no_keyword"
 MISSING_DATE = "N/A"
@@ -74,3 +78,20 @@ def number_records(records: DataFrame, ranges: int | None = None) -> DataFrame:
     out = numbered.join(F.broadcast(starts), "_range")
     return out.withColumn("index_question", (F.col("_start") + F.col("_local")).cast("int")).drop(
         "_pid", "_range", "_local", "_start")
+
+
+def archived_urls(records: DataFrame, archive_urls: DataFrame,
+                  limit: int = BROADCAST_URL_LIMIT) -> DataFrame:
+    """The distinct URLs of ``records`` that also occur in ``archive_urls``.
+
+    Page records are far fewer than archive rows.  When their distinct URLs
+    number at most ``limit`` they are broadcast into a semi-join over the
+    archive, so the archive is filtered where it is read, never shuffled;
+    ``distinct`` then folds the many copies of a re-crawled URL map-side, and
+    the result, bounded by the same count, is marked for broadcast to the
+    caller's join.  Otherwise both sides are shuffled on the URL.
+    """
+    urls = records.select("url").where(F.col("url").isNotNull()).distinct()
+    if urls.limit(limit + 1).count() <= limit:
+        return F.broadcast(archive_urls.join(F.broadcast(urls), "url", "left_semi").distinct())
+    return archive_urls.join(urls, "url", "left_semi").distinct()

@@ -81,9 +81,9 @@ def listing_page_yield(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def new_listing_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted page records whose URL the archive does not hold yet, one per URL."""
-    recs = lst.accepted(_fields(spark, tables_dir))
-    known = common.records(spark, tables_dir).where(F.col("url").isNotNull()).select("url")
-    new = recs.where(F.col("url").isNotNull()).join(known, "url", "left_anti")
+    recs = lst.accepted(_fields(spark, tables_dir)).where(F.col("url").isNotNull())
+    archived = common.records(spark, tables_dir).where(F.col("url").isNotNull()).select("url")
+    new = recs.join(lst.archived_urls(recs, archived), "url", "left_anti")
     order = F.struct(F.col("page_id"), F.col("position"))
     first = F.min_by(F.struct("question", "tags", "created_date"), order)
     out = new.groupBy("url").agg(first.alias("_r"), F.count(F.lit(1)).alias("pages"))

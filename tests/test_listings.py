@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+import brute
+from conftest import archive_texts
 from asklens.operators import listings as lst
 from asklens.plans import listings
 from asklens.sources.listings import PAGE_SCHEMA, extract_articles
@@ -60,3 +62,12 @@ def test_yield_adds_up(spark, tables_dir):
     for pid, r in y.items():
         assert r["articles"] == arts[pid] == r["accepted"] + r["rejected"]
         assert r["accepted"] == acc[pid] and r["rejected"] == rej[pid]
+
+
+def test_new_listing_questions(spark, tables_dir):
+    archived = {brute.parse(t)[2] for t in archive_texts(tables_dir)}
+    accepted = [r for r in listings.extract_listing_articles(spark, tables_dir).collect()
+                if r["has_link"] and r["has_keyword"] and r["url"] is not None]
+    exp = Counter(r["url"] for r in accepted if r["url"] not in archived)
+    got = {r["url"]: r["pages"] for r in listings.new_listing_questions(spark, tables_dir).collect()}
+    assert got == dict(exp)
