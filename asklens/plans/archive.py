@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from asklens.functions.dates import created_at, month_year
 from asklens.functions.records import encode_record
-from asklens.functions.text import clean_alnum, clean_cluster, clean_terms, split_words
+from asklens.functions.text import VI_LOWER, clean_alnum, clean_cluster, clean_terms, split_words
 from asklens.operators import records as rec_ops
 from asklens.operators import words
 from asklens.operators.words import count_by, rank_by_count, tag_occurrences, top_per_group
@@ -23,6 +23,15 @@ from asklens.sources.archive import read_archive
 from asklens.sources.catalog import read_stop_words
 
 
+# DuckDB SQL over the stop_words table stating exactly what
+# ``effective_stop_words`` returns; the tests compare the two.
+EFFECTIVE_STOP_WORDS_SQL = f"""
+SELECT word, count(*) AS entries,
+       word <> '' AND regexp_matches(word, '^[a-z0-9{VI_LOWER}]+$') AS can_match
+FROM stop_words WHERE word IS NOT NULL GROUP BY word
+"""
+
+
 # Relative standard deviation of the distinct-count sketches: 2^16 registers
 # (about 48 KB per group), small enough per group and precise enough that
 # small groups come out exact.

@@ -15,6 +15,16 @@ from asklens.plans import common, jobs
 from asklens.session import run_folder, table_path
 
 
+# DuckDB SQL over the label_catalog table stating exactly what
+# ``label_catalog_entries`` returns; the tests compare the two.
+LABEL_CATALOG_ENTRIES_SQL = r"""
+SELECT CAST(regexp_extract(line, '^\s*(\d+):(.*?) \((.*)\)\s*$', 1) AS INTEGER) AS prediction,
+       regexp_extract(line, '^\s*(\d+):(.*?) \((.*)\)\s*$', 2) AS label_text,
+       regexp_extract(line, '^\s*(\d+):(.*?) \((.*)\)\s*$', 3) AS description
+FROM label_catalog WHERE regexp_matches(line, '^\s*(\d+):(.*?) \((.*)\)\s*$')
+"""
+
+
 def _terms(spark: SparkSession, tables_dir: str):
     recs = common.records(spark, tables_dir)
     docs = tfidf.documents(recs, common.stop_list(spark, tables_dir), keep=("question",))
