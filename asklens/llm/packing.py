@@ -20,6 +20,7 @@ import pandas as pd
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from asklens.session import table_path
@@ -118,7 +119,7 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, with_ids:
     is its end id alone.  Repeated rows are packed as often as they come.  ``tokenizer_dir``
     defaults to the environment variable TOKENIZER_DIR of the executors.
     """
-    schema = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, "
+    schema = ("doc_id string, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, "
               "offset long" + ", ids array<int>" * with_ids)
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -138,16 +139,18 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, with_ids:
 
         for batch in batches:
             out = []
-            for doc_id, text in zip(batch.doc_id.astype("Int64").astype(object), batch.text):
+            for doc_id, text in zip(batch.doc_id, batch.text):
                 ids = np.array([*encode(text or ""), END_ID], dtype=np.int32)
-                out += rows(packer.add(None if doc_id is pd.NA else doc_id, ids))
+                out += rows(packer.add(doc_id, ids))
                 if len(out) > 5000:
                     yield pd.DataFrame(out, columns=columns)
                     out = []
             yield pd.DataFrame(out, columns=columns)
         yield pd.DataFrame([*rows(packer.finish())], columns=columns)
 
-    return docs.select("doc_id", "text").mapInPandas(pack, schema)
+    # The id travels as text: pandas would turn whole numbers next to a null into floats.
+    rows = docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(pack, schema)
+    return rows.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
