@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from asklens.llm.components import connected_components
-from asklens.llm.linking import followers, similar_links
+from asklens.llm.linking import followers, likely_in, similar_links
 from asklens.llm.shingles import blocks, mix, word_shingles
 from asklens.session import table_path
 
@@ -133,8 +133,9 @@ def document_classes(docs: DataFrame) -> DataFrame:
     signed = rows.filter("text is not null").select("key", "text").mapInPandas(sign, "key long, bands array<long>")
     pairs = followers(signed.checkpoint()).checkpoint()
     wanted = pairs.select("key").union(pairs.select("leader")).distinct()
+    candidates = rows.filter(likely_in(wanted)(F.col("key")))
     wanted = firsts.join(wanted, "key").select(F.col("key").alias("_key"), "first")
-    texts = rows.join(wanted, (F.col("key") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("first.doc_id")))
+    texts = candidates.join(wanted, (F.col("key") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("first.doc_id")))
     classes = connected_components(similar_links(pairs, texts.select("key", "text"), shingle, SIMILARITY))
     classes = firsts.join(classes, F.col("key") == F.col("node"), "left").select(
         "key", "first", F.coalesce("component", "key").alias("component"))

@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from asklens.llm.components import connected_components
-from asklens.llm.linking import followers, similar_links
+from asklens.llm.linking import followers, likely_in, similar_links
 from asklens.llm.shingles import blocks, char_shingles, mix
 from asklens.session import table_path
 
 SHINGLE_CHARS = 8
+WHITE_SPACE = " \t\r\f\v"
 #: Jaccard similarity of the character shingles from which on two lines are the same.
 SIMILARITY = 0.8
 #: At similarity 0.8, a pair shares one of 8 bands of 3 values with probability 0.997.
@@ -65,17 +66,18 @@ def line_classes(docs: DataFrame) -> DataFrame:
     """
     lines = (docs.select("doc_id", F.xxhash64("text").alias("doc_key"), F.posexplode(F.split("text", "\n")))
              .select("doc_id", "doc_key", F.col("pos").alias("line_no"),
-                     F.regexp_replace("col", r"^\s+|\s+$", "").alias("text"))
+                     F.btrim("col", F.lit(WHITE_SPACE)).alias("text"))
              .filter("text != ''").withColumn("key", F.xxhash64("text")))
-    places = lines.select("key", "doc_id", "line_no", "doc_key").checkpoint()
+    places = lines.select("key", "doc_id", "line_no", "doc_key")
     place = F.struct("doc_id", "line_no", "doc_key")
     firsts = places.groupBy("key").agg(F.min(place).alias("first")).checkpoint()
 
     signed = lines.select("key", "text").mapInPandas(_signed, "key long, bands array<long>").checkpoint()
     pairs = followers(signed).checkpoint()
     wanted = pairs.select("key").union(pairs.select("leader")).distinct()
+    candidates = lines.filter(likely_in(wanted)(F.col("key")))
     wanted = firsts.join(wanted, "key").select(F.col("key").alias("_key"), "first")
-    texts = lines.join(wanted, (F.col("key") == F.col("_key")) & (F.col("line_no") == F.col("first.line_no"))
+    texts = candidates.join(wanted, (F.col("key") == F.col("_key")) & (F.col("line_no") == F.col("first.line_no"))
                        & (F.col("doc_key") == F.col("first.doc_key"))
                        & F.col("doc_id").eqNullSafe(F.col("first.doc_id"))).select("key", "text")
     classes = connected_components(similar_links(pairs, texts, line_sets, SIMILARITY))

@@ -13,18 +13,41 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from asklens.llm.shingles import Weighted
 
 #: Texts of one group that a task compares at once.
-PART_ROWS = 2000
+PART_ROWS = 500
+#: Size of the filters that keep rows without a partner out of a join's shuffle: 32 MB, whatever
+#: the data.  A fuller filter lets more such rows through, which the join then drops.
+FILTER_BITS = 1 << 28
+#: Bits that one value of Spark's bitmap functions holds.
+BITMAP_BITS = 1 << 15
 
 #: From texts to their weighted shingle sets.
 Shingler = Callable[[list[str]], tuple[list[np.ndarray], list[np.ndarray]]]
 
 
+def likely_in(keys: DataFrame) -> Callable[[Column], Column]:
+    """A test whether a 64-bit hash is among ``keys``: true for all that are, and for few others."""
+    slot = F.col(keys.columns[0]).bitwiseAND(F.lit(FILTER_BITS - 1)) + 1
+    rows = (keys.groupBy(F.bitmap_bucket_number(slot).alias("part"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).collect())
+    bits = np.zeros((FILTER_BITS // BITMAP_BITS, BITMAP_BITS // 8), dtype=np.uint8)
+    for part, value in rows:
+        bits[part - 1] = np.frombuffer(value, dtype=np.uint8)
+    shared = keys.sparkSession.sparkContext.broadcast(bits.ravel())
+
+    @F.pandas_udf("boolean")
+    def test(values: pd.Series) -> pd.Series:
+        at = values.to_numpy() & (FILTER_BITS - 1)
+        return pd.Series((shared.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1)
+
+    return test
+
+
 def followers(bands: DataFrame) -> DataFrame:
     """``(leader, key)`` for every key that shares a band with a smaller one.
 
@@ -33,7 +56,9 @@ def followers(bands: DataFrame) -> DataFrame:
     """
     rows = bands.select("key", F.explode("bands").alias("band"))
     buckets = (rows.groupBy(F.col("band").alias("_band"))
-               .agg(F.min("key").alias("leader"), F.max("key").alias("_last")).filter("leader < _last"))
+               .agg(F.min("key").alias("leader"), F.count("*").alias("_rows")).filter("_rows > 1")
+               .select("_band", "leader").checkpoint())
+    rows = rows.filter(likely_in(buckets.select("_band"))(F.col("band")))
     return (rows.join(buckets, rows.band == buckets._band).filter("leader < key")
             .select("leader", "key").distinct())
 
