@@ -6,12 +6,11 @@ compared exactly, and similar lines form components.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
 from asklens.llm.components import connected_components
 from asklens.llm.linking import followers, likely_in, similar_links
@@ -50,10 +49,13 @@ def line_sets(texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
     return sets, [np.ones(len(s)) for s in sets]
 
 
-def _signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        batch = batch.drop_duplicates("key")
-        yield pd.DataFrame({"key": batch["key"], "bands": list(line_bands(list(batch["text"])))})
+@F.pandas_udf(ArrayType(LongType()))
+def _bands(texts: pd.Series) -> pd.Series:
+    """The bands of each line; none for one that repeats an earlier line of its batch."""
+    out = pd.Series([[]] * len(texts), dtype=object)
+    new = ~texts.duplicated().to_numpy()
+    out[new] = pd.Series(list(line_bands(list(texts[new]))), index=out.index[new], dtype=object)
+    return out
 
 
 def line_classes(docs: DataFrame) -> DataFrame:
@@ -68,11 +70,11 @@ def line_classes(docs: DataFrame) -> DataFrame:
              .select("doc_id", "doc_key", F.col("pos").alias("line_no"),
                      F.btrim("col", F.lit(WHITE_SPACE)).alias("text"))
              .filter("text != ''").withColumn("key", F.xxhash64("text")))
-    places = lines.select("key", "doc_id", "line_no", "doc_key")
+    signed = lines.select("key", "doc_id", "line_no", "doc_key", _bands("text").alias("bands")).checkpoint()
+    places = signed.drop("bands")
     place = F.struct("doc_id", "line_no", "doc_key")
     firsts = places.groupBy("key").agg(F.min(place).alias("first")).checkpoint()
 
-    signed = lines.select("key", "text").mapInPandas(_signed, "key long, bands array<long>").checkpoint()
     pairs = followers(signed).checkpoint()
     wanted = pairs.select("key").union(pairs.select("leader")).distinct()
     candidates = lines.filter(likely_in(wanted)(F.col("key")))

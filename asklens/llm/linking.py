@@ -20,9 +20,9 @@ from asklens.llm.shingles import Weighted
 
 #: Texts of one group that a task compares at once.
 PART_ROWS = 500
-#: Size of the filters that keep rows without a partner out of a join's shuffle: 32 MB, whatever
+#: Size of the filters that keep rows without a partner out of a join's shuffle: 16 MB, whatever
 #: the data.  A fuller filter lets more such rows through, which the join then drops.
-FILTER_BITS = 1 << 28
+FILTER_BITS = 1 << 27
 #: Bits that one value of Spark's bitmap functions holds.
 BITMAP_BITS = 1 << 15
 
