@@ -29,7 +29,7 @@ LIST_VECTORS, MOST_LISTS = 256, 4096
 SUBSPACE, CODEWORDS = 8, 256
 #: A similar vector differs in a random direction.  Lists are probed up to so many standard
 #: deviations of that difference beyond their boundary.
-PROBE_DEVIATIONS = 4.0
+PROBE_DEVIATIONS = 2.5
 #: Vectors of a list, and queries to it, that a task compares at once.
 PART_VECTORS = 2048
 
