@@ -66,7 +66,9 @@ def line_classes(docs: DataFrame) -> DataFrame:
     text; a null id comes first.  Lines under eight characters match only word for word.  Rows
     that repeat both id and text count as one document, so they keep and lose the same lines.
     """
-    lines = (docs.select("doc_id", F.xxhash64("text").alias("doc_key"), F.posexplode(F.split("text", "\n")))
+    # The hash comes first: computed with the lines, it would take each line's whole document along.
+    lines = (docs.select("doc_id", F.xxhash64("text").alias("doc_key"), "text")
+             .select("doc_id", "doc_key", F.posexplode(F.split("text", "\n")))
              .select("doc_id", "doc_key", F.col("pos").alias("line_no"),
                      F.btrim("col", F.lit(WHITE_SPACE)).alias("text"))
              .filter("text != ''").withColumn("key", F.xxhash64("text")))
