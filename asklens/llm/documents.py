@@ -133,7 +133,7 @@ def document_classes(docs: DataFrame) -> DataFrame:
     signed = rows.filter("text is not null").select("key", "text").mapInPandas(sign, "key long, bands array<long>")
     pairs = followers(signed.checkpoint()).checkpoint()
     wanted = pairs.select("key").union(pairs.select("leader")).distinct()
-    candidates = rows.filter(likely_in(wanted)(F.col("key")))
+    candidates = rows.filter(likely_in(wanted)(F.array("key")))
     wanted = firsts.join(wanted, "key").select(F.col("key").alias("_key"), "first")
     texts = candidates.join(wanted, (F.col("key") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("first.doc_id")))
     classes = connected_components(similar_links(pairs, texts.select("key", "text"), shingle, SIMILARITY))

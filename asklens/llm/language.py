@@ -31,6 +31,7 @@ PART_LETTERS = 24
 SMOOTHING = 0.1
 #: Probability of a letter that the vocabulary lacks, the same in all languages.
 UNKNOWN_LETTER = 1e-7
+HASH_STEP = np.uint64(0x9E3779B97F4A7C15)
 #: Word scores that a task keeps.
 KNOWN_WORDS = 400_000
 #: Characters of text whose words are scored together.
@@ -38,14 +39,16 @@ BLOCK_CHARS = 2_000_000
 
 
 def words_of(text: str | None) -> list[str]:
-    """Lower-case runs of letters, each marked as the start of a word."""
-    out = []
-    for word in LETTERS.findall((text or "").lower()):
-        if len(word) <= PART_LETTERS:
-            out.append(WORD_START + word)
-        else:
-            out += [WORD_START * (i == 0) + word[i:i + PART_LETTERS] for i in range(0, len(word), PART_LETTERS)]
-    return out
+    """Lower-case runs of letters; those too long to score at once in parts."""
+    words = LETTERS.findall((text or "").lower())
+    if words and max(map(len, words)) > PART_LETTERS:
+        words = [w[i:i + PART_LETTERS] for w in words for i in range(0, len(w), PART_LETTERS)]
+    return words
+
+
+def _letters(words: list[str]) -> np.ndarray:
+    """Code points of words of equal length, a row for each word."""
+    return np.array(words).view(np.uint32).reshape(len(words), -1).astype(np.uint64)
 
 
 class PieceModel:
@@ -53,40 +56,53 @@ class PieceModel:
 
     def __init__(self, languages: list[str], pieces: list[str], counts: np.ndarray):
         self.languages = languages
-        self.index = {p: i for i, p in enumerate(pieces)}
-        self.longest = max(map(len, pieces))
         share = (counts + SMOOTHING) / (counts + SMOOTHING).sum(axis=0)
-        self.share = np.vstack([share, np.full(len(languages), UNKNOWN_LETTER), np.zeros(len(languages))])
+        # For each length, the sorted hashes of its pieces and their probabilities.
+        self.pieces: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        by_length: dict[int, list[int]] = {}
+        for i, piece in enumerate(pieces):
+            by_length.setdefault(len(piece), []).append(i)
+        for n, at in by_length.items():
+            hashes = np.zeros(len(at), dtype=np.uint64)
+            for letter in _letters([pieces[i] for i in at]).T:
+                hashes = hashes * HASH_STEP + letter
+            order = hashes.argsort()
+            self.pieces[n] = hashes[order], share[np.array(at)[order]]
 
     def word_scores(self, words: list[str]) -> np.ndarray:
         """Log probability of each word in each language: the forward algorithm, by length."""
+        words = [WORD_START + w for w in words]
         out = np.empty((len(words), len(self.languages)))
         by_length: dict[int, list[int]] = {}
         for i, w in enumerate(words):
             by_length.setdefault(len(w), []).append(i)
-        letter, none = len(self.index), len(self.index) + 1
         for n, at in by_length.items():
-            group = [words[i] for i in at]
+            letters = _letters([words[i] for i in at])
             ahead = np.zeros((n + 1, len(at), len(self.languages)))
             ahead[0] = 1.0
-            for end in range(1, n + 1):
-                for start in range(max(0, end - self.longest), end):
-                    other = letter if end - start == 1 else none
-                    found = np.array([self.index.get(w[start:end], other) for w in group])
-                    hit = np.flatnonzero(found != none)
-                    if len(hit):
-                        ahead[end, hit] += ahead[start, hit] * self.share[found[hit]]
+            for start in range(n):
+                part = np.zeros(len(at), dtype=np.uint64)
+                for end in range(start + 1, min(n, start + max(self.pieces)) + 1):
+                    part = part * HASH_STEP + letters[:, end - 1]
+                    hashes, share = self.pieces.get(end - start, (part[:0], None))
+                    if len(hashes):
+                        found = np.minimum(np.searchsorted(hashes, part), len(hashes) - 1)
+                        hit = np.flatnonzero(hashes[found] == part)
+                        ahead[end, hit] += ahead[start, hit] * share[found[hit]]
+                    if end == start + 1:
+                        new = ~np.isin(part, hashes)
+                        ahead[end, new] += ahead[start, new] * UNKNOWN_LETTER
             out[at] = np.log(ahead[n])
         return out
 
     def predict(self, texts: list[str | None], known: dict[str, int], scores: list[np.ndarray]) -> pd.DataFrame:
         """Language and its posterior probability for each text; ``known`` and ``scores`` are kept."""
         words = [words_of(t) for t in texts]
-        new = list({w for ws in words for w in ws if w not in known})
+        new = list(set().union(*words) - known.keys())
         if len(known) + len(new) > KNOWN_WORDS:
             known.clear()
             scores[0] = scores[0][:0]
-            new = list({w for ws in words for w in ws})
+            new = list(set().union(*words))
         if new:
             known.update(zip(new, range(len(known), len(known) + len(new))))
             scores[0] = np.vstack([scores[0], self.word_scores(new)])
@@ -96,7 +112,7 @@ class PieceModel:
                 best.append(UNKNOWN)
                 sure.append(0.0)
                 continue
-            total = scores[0][[known[w] for w in ws]].sum(axis=0)
+            total = scores[0][list(map(known.__getitem__, ws))].sum(axis=0)
             share = np.exp(total - total.max())
             best.append(self.languages[int(share.argmax())])
             sure.append(float(share.max() / share.sum()))
@@ -125,8 +141,7 @@ def fit_languages(labelled: DataFrame, tokenizer_dir: str | None = None, train_d
         vocabulary, seen = _vocabulary(tokenizer_dir), Counter()
         for batch in batches:
             for lang, text in zip(batch.lang, batch.text):
-                words = " ".join(w.removeprefix(WORD_START) for w in words_of(text))
-                seen.update((lang, piece) for piece in vocabulary.encode(words))
+                seen.update((lang, piece) for piece in vocabulary.encode(" ".join(words_of(text))))
         yield pd.DataFrame([(*k, n) for k, n in seen.items()], columns=["lang", "piece", "n"])
 
     rows = (labelled.filter(draw < rate).select("lang", "text").mapInPandas(count, "lang string, piece int, n long")

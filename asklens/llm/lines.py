@@ -79,7 +79,7 @@ def line_classes(docs: DataFrame) -> DataFrame:
 
     pairs = followers(signed).checkpoint()
     wanted = pairs.select("key").union(pairs.select("leader")).distinct()
-    candidates = lines.filter(likely_in(wanted)(F.col("key")))
+    candidates = lines.filter(likely_in(wanted)(F.array("key")))
     wanted = firsts.join(wanted, "key").select(F.col("key").alias("_key"), "first")
     texts = candidates.join(wanted, (F.col("key") == F.col("_key")) & (F.col("line_no") == F.col("first.line_no"))
                        & (F.col("doc_key") == F.col("first.doc_key"))

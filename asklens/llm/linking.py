@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from asklens.llm.shingles import Weighted
+from asklens.llm.shingles import BLOCK_CHARS, Weighted
 
 #: Texts of one group that a task compares at once.
 PART_ROWS = 500
@@ -31,7 +31,10 @@ Shingler = Callable[[list[str]], tuple[list[np.ndarray], list[np.ndarray]]]
 
 
 def likely_in(keys: DataFrame) -> Callable[[Column], Column]:
-    """A test whether a 64-bit hash is among ``keys``: true for all that are, and for few others."""
+    """A test whether any of an array's 64-bit hashes is among ``keys``.
+
+    It holds for all arrays where one is, and for few others.
+    """
     slot = F.col(keys.columns[0]).bitwiseAND(F.lit(FILTER_BITS - 1)) + 1
     rows = (keys.groupBy(F.bitmap_bucket_number(slot).alias("part"))
             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).collect())
@@ -42,8 +45,10 @@ def likely_in(keys: DataFrame) -> Callable[[Column], Column]:
 
     @F.pandas_udf("boolean")
     def test(values: pd.Series) -> pd.Series:
-        at = values.to_numpy() & (FILTER_BITS - 1)
-        return pd.Series((shared.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1)
+        sizes = values.map(len).to_numpy()
+        at = np.concatenate([*values, np.empty(0, np.int64)]).astype(np.int64) & (FILTER_BITS - 1)
+        hits = (shared.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1
+        return pd.Series(np.bincount(np.repeat(np.arange(len(sizes)), sizes), hits, len(sizes)) > 0)
 
     return test
 
@@ -58,7 +63,8 @@ def followers(bands: DataFrame) -> DataFrame:
     buckets = (rows.groupBy(F.col("band").alias("_band"))
                .agg(F.min("key").alias("leader"), F.count("*").alias("_rows")).filter("_rows > 1")
                .select("_band", "leader").checkpoint())
-    rows = rows.filter(likely_in(buckets.select("_band"))(F.col("band")))
+    rows = (bands.select("key", "bands").filter(likely_in(buckets.select("_band"))(F.col("bands")))
+            .select("key", F.explode("bands").alias("band")))
     return (rows.join(buckets, rows.band == buckets._band).filter("leader < key")
             .select("leader", "key").distinct())
 
@@ -89,6 +95,30 @@ def _groups(batches: Iterator[pd.DataFrame], by: list[str]) -> Iterator[dict[str
         yield held
 
 
+def _shingled(groups: Iterator[dict[str, np.ndarray]],
+              shingle: Shingler) -> Iterator[tuple[dict[str, np.ndarray], Weighted]]:
+    """Each group with its sets; the texts of many small groups are shingled together."""
+    held, texts, size = [], [], 0
+
+    def ready():
+        keys, weights = shingle(texts)
+        start = 0
+        for group in held:
+            end = start + len(group["key"])
+            yield group, Weighted(keys[start:end], weights[start:end])
+            start = end
+
+    for group in groups:
+        held.append(group)
+        texts += list(group["text"])
+        size += sum(map(len, group["text"]))
+        if size > BLOCK_CHARS:
+            yield from ready()
+            held, texts, size = [], [], 0
+    if held:
+        yield from ready()
+
+
 def _settle(sets: Weighted, order: np.ndarray, threshold: float) -> tuple[list[tuple[int, int]], np.ndarray]:
     """A spanning forest of the links between similar sets, and each set's tree.
 
@@ -115,7 +145,7 @@ def similar_links(pairs: DataFrame, texts: DataFrame, shingle: Shingler, thresho
 
     ``pairs`` comes from ``followers``; ``texts`` has one ``text`` for each ``key``.
     """
-    pairs = pairs.checkpoint()
+    texts = texts.checkpoint()
     sizes = pairs.groupBy(F.col("leader").alias("_leader")).agg(
         F.ceil((F.count("*") + 1) / part_rows).cast("int").alias("parts"))
     members = pairs.join(sizes, F.col("leader") == F.col("_leader")).select(
@@ -126,11 +156,11 @@ def similar_links(pairs: DataFrame, texts: DataFrame, shingle: Shingler, thresho
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out = []
-        for group in _groups(batches, ["leader", "part", "probes"]):
+        for group, sets in _shingled(_groups(batches, ["leader", "part", "probes"]), shingle):
             keys, leader, asks = group["key"], group["leader"][0], group["asks"]
             first = np.flatnonzero(keys == leader)
             order = np.concatenate([first, np.flatnonzero(asks & (keys != leader))]).astype(int)
-            links, tree = _settle(Weighted(*shingle(list(group["text"]))), order, threshold)
+            links, tree = _settle(sets, order, threshold)
             out += [(leader, keys[i], keys[j]) for i, j in links]
             if group["parts"][0] > 1 and len(first):
                 out += [(leader, k, None) for k in keys[tree != tree[first[0]]]]

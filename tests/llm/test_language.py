@@ -25,12 +25,13 @@ def test_forward_sums_all_segmentations():
     pieces = ["▁", "▁a", "a", "b", "ab", "▁ab", "ba", "abab"]
     counts = np.array([[5, 1], [2, 1], [3, 9], [1, 1], [4, 0], [2, 2], [1, 7], [1, 0]], float)
     model = language.PieceModel(["x", "y"], pieces, counts)
-    words = ["▁ababa", "▁b", "ab", "▁zab", "▁aaaa"]
+    words = ["ababa", "b", "ab", "zab", "aaaa"]
     got = model.word_scores(words)
     for w, row in zip(words, got):
         for k in (0, 1):
-            share = {p: model.share[i, k] for i, p in enumerate(pieces)}
-            assert row[k] == pytest.approx(math.log(every_segmentation(w, share)))
+            smooth = counts[:, k] + language.SMOOTHING
+            share = dict(zip(pieces, smooth / smooth.sum()))
+            assert row[k] == pytest.approx(math.log(every_segmentation("▁" + w, share)))
 
 
 def test_held_out_accuracy(spark):
