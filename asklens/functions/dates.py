@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from asklens.functions.text import strip_outer_space
 
-STRICT_DATE = r"^\d{2}:\d{2} \| \d{2}/\d{2}/\d{4}$"
-LENIENT_DATE = r"^\d{1,2}:\d{1,2} \| \d{1,2}/\d{1,2}/\d{4}$"
+STRICT_DATE = r"^\d{2}:\d{2} \| \d{2}/\d{2}/\d{4}\z"
+LENIENT_DATE = r"^\d{1,2}:\d{1,2} \| \d{1,2}/\d{1,2}/\d{4}\z"
 
 
 def _from_parts(parts: Column) -> Column:

@@ -51,7 +51,7 @@ FEED_SCHEMA = StructType([
 
 _INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _JSON_OBJECT_START = r"^[ \t\r\n]*\{"
-_JSON_OBJECT_END = r"\}[ \t\r\n]*$"
+_END_MARK = "~end~"
 
 
 def decode_payload(value: Column) -> Column:
@@ -65,17 +65,21 @@ def strict_payload(value: Column) -> Column:
 
 
 def json_variant(text: Column) -> Column:
-    """Parse JSON text into a VARIANT; invalid or blank text gives null."""
-    return F.try_parse_json(text)
+    """Parse JSON text into a VARIANT; text that isn't exactly one JSON value gives null.
 
+    The parser stops after the first complete value.  Wrapped in an array before an end marker,
+    the text must be the first of exactly two elements, so nothing can follow it unseen.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    elements = F.try_variant_get(wrapped, "$", "array<variant>")
+    whole = F.transform(F.array(elements), lambda a: F.when(
+        (F.size(a) == 2) & (F.try_variant_get(F.get(a, F.lit(1)), "$", "string") == _END_MARK), F.get(a, F.lit(0))))
+    return F.get(whole, F.lit(0))
 
-def is_json_object(text: Column, variant: Column) -> Column:
-    """True when ``text`` is valid JSON whose top value is an object.
 
-    The variant parser stops after the first complete value, so text after
-    the closing brace is rejected here.
-    """
-    return variant.isNotNull() & text.rlike(_JSON_OBJECT_START) & text.rlike(_JSON_OBJECT_END)
+def is_json_object(text: Column, variant: Column) -> Column:
+    """True when ``text``, parsed as ``variant``, is valid JSON whose top value is an object."""
+    return variant.isNotNull() & text.rlike(_JSON_OBJECT_START)
 
 
 def _field(variant: Column, name: str) -> Column:

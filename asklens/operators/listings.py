@@ -2,26 +2,16 @@
 
 An article is accepted when it has a link and a keyword element; a missing
 date becomes ``N/A``.  Accepted records are numbered 0, 1, 2, ... by page
-id, then position, across all pages, without a one-task window: pages are
-cut into ranges by approximate quantiles of the page id, articles are
-numbered inside their range, and each range starts after the accepted
-articles of the ranges before it.  The records are read three times
-(quantiles, range sizes, numbering), so they are checkpointed once to the
-session's shared checkpoint folder and the pages are parsed only once.
+id, then position, across all pages, without a one-task window.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from asklens.functions.text import clean_title, collapse_space
-from asklens.session import checkpoint_root
-
-# Up to this many distinct page URLs are broadcast to the archive scan
-# instead of shuffling every archive URL.
-BROADCAST_URL_LIMIT = 2_000_000
+from asklens.operators.indexing import global_index
 
 NO_LINK = "no_link"
 NO_KEYWORD = "no_keyword"
@@ -57,41 +47,18 @@ def rejected(fields: DataFrame) -> DataFrame:
     return bad.select("page_id", "position", reason.alias("reason"))
 
 
-def number_records(records: DataFrame, ranges: int | None = None) -> DataFrame:
+def number_records(records: DataFrame) -> DataFrame:
     """Add ``index_question``: 0-based order of (page_id, position) over all rows."""
-    spark = records.sparkSession
-    checkpoint_root(spark)
-    records = records.checkpoint()
-    n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    qs = [i / n for i in range(1, n)]
-    bounds = records.agg(F.percentile_approx("page_id", qs, 10_000).alias("b")).first()["b"] if qs else []
-    splits = sorted({float(b) for b in (bounds or [])})
-    splits = [float("-inf"), *splits, float("inf")]
-    staged = records.withColumn("_pid", F.col("page_id").cast("double"))
-    ranged = Bucketizer(splits=splits, inputCol="_pid", outputCol="_range").transform(staged)
-    totals = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per range: the running total is over a handful of rows.
-    starts = totals.select("_range", (F.sum("_n").over(Window.orderBy("_range")) - F.col("_n"))
-                           .alias("_start"))
-    w = Window.partitionBy("_range").orderBy("page_id", "position")
-    numbered = ranged.withColumn("_local", F.row_number().over(w) - 1)
-    out = numbered.join(F.broadcast(starts), "_range")
-    return out.withColumn("index_question", (F.col("_start") + F.col("_local")).cast("int")).drop(
-        "_pid", "_range", "_local", "_start")
-
-
-def archived_urls(records: DataFrame, archive_urls: DataFrame,
-                  limit: int = BROADCAST_URL_LIMIT) -> DataFrame:
+    order = [F.col("page_id").asc(), F.col("position").asc()]
+    return global_index(records, order, "index_question").withColumn(
+        "index_question", F.col("index_question").cast("int"))
+
+
+def archived_urls(records: DataFrame, archive_urls: DataFrame) -> DataFrame:
     """The distinct URLs of ``records`` that also occur in ``archive_urls``.
 
-    Page records are far fewer than archive rows.  When their distinct URLs
-    number at most ``limit`` they are broadcast into a semi-join over the
-    archive, so the archive is filtered where it is read, never shuffled;
-    ``distinct`` then folds the many copies of a re-crawled URL map-side, and
-    the result, bounded by the same count, is marked for broadcast to the
-    caller's join.  Otherwise both sides are shuffled on the URL.
+    ``distinct`` comes first: it folds the many copies of a re-crawled URL in
+    the tasks that read them, so a hot URL reaches the join once.
     """
     urls = records.select("url").where(F.col("url").isNotNull()).distinct()
-    if urls.limit(limit + 1).count() <= limit:
-        return F.broadcast(archive_urls.join(F.broadcast(urls), "url", "left_semi").distinct())
-    return archive_urls.join(urls, "url", "left_semi").distinct()
+    return archive_urls.distinct().join(urls, "url", "left_semi")

@@ -22,9 +22,8 @@ def latest_per_url(records: DataFrame, order: tuple[str, ...] = (
                if c in records.columns]
     rest = [c for c in records.columns if c not in payload and c != "url"]
     # Struct comparison is field by field with nulls lowest, which is the
-    # order wanted; the payload rides along inside the same struct.
-    key = F.struct(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(order)],
-                   *[F.col(c) for c in payload + rest])
+    # order wanted; the fields that don't decide follow in the same struct.
+    key = F.struct(*order, *[F.col(c) for c in payload + rest if c not in order])
     aggs = [F.max(key).alias("_best")]
     if copies:
         aggs.append(F.count(F.lit(1)).alias("copies"))
@@ -49,20 +48,9 @@ def fault_kind(text: Column, variant: Column | None = None) -> Column:
     ``variant`` is the text already parsed, when the caller has it.
     """
     v = json_variant(text) if variant is None else variant
-    # The variant parser stops after the first complete value; text that
-    # goes on past the end that value's kind must have is malformed.
-    kind = F.schema_of_variant(v)
-    ws = r"[ \t\r\n]*$"
-    ends_right = (F.when(kind.startswith("OBJECT"), text.rlike(r"\}" + ws))
-                  .when(kind.startswith("ARRAY"), text.rlike(r"\]" + ws))
-                  .when(kind == "STRING", text.rlike('"' + ws))
-                  .when(kind == "VOID", text.rlike("null" + ws))
-                  .when(kind == "BOOLEAN", text.rlike("(true|false)" + ws))
-                  .otherwise(text.rlike("[0-9]" + ws)))
-    trailing = ~ends_right
     return (F.when(text.isNull(), F.lit(None))
             .when(text.rlike(r"(?U)^\s*$"), F.lit("blank"))
-            .when(v.isNull() | trailing, F.lit("malformed"))
+            .when(v.isNull(), F.lit("malformed"))
             .when(is_json_object(text, v), F.lit(None))
             .otherwise(F.lit("not_object")))
 
@@ -76,7 +64,7 @@ def unparsable_rows(raw: DataFrame, text_col: str = "json_str") -> DataFrame:
 def quality_summary(raw: DataFrame, text_col: str = "json_str") -> DataFrame:
     """One row of data-quality counts over the whole archive.
 
-    A single aggregation: every count is a conditional sum and the distinct
+    A single aggregation: every count is conditional and the distinct
     URL count is exact.
     """
     from asklens.functions.records import record_from_variant
@@ -89,7 +77,7 @@ def quality_summary(raw: DataFrame, text_col: str = "json_str") -> DataFrame:
     strict = created_at(F.col("created_date"))
 
     def n(cond: Column) -> Column:
-        return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
+        return F.count_if(cond)
 
     return rec.agg(
         F.count(F.lit(1)).alias("rows"),

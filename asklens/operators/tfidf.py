@@ -26,8 +26,6 @@ from asklens.sources.catalog import StopList
 
 VOCAB_SIZE = 22_300
 MIN_DF = 3
-# Vocabularies up to this size are broadcast to the per-document lookups.
-BROADCAST_VOCAB_LIMIT = 2_000_000
 
 
 def documents(records: DataFrame, stop: StopList, text_col: str = "question",
@@ -37,42 +35,39 @@ def documents(records: DataFrame, stop: StopList, text_col: str = "question",
     ``doc_id`` is unique per row and stable within one run.
     """
     tokens = split_words(clean_letters(F.col(text_col)))
-    if stop.is_literal and stop.words:
+    if stop.words:
         stops = sorted(stop.words)
         tokens = F.filter(tokens, lambda t: ~t.isin(stops))
-    docs = records.select(F.monotonically_increasing_id().alias("doc_id"), *keep,
+    return records.select(F.monotonically_increasing_id().alias("doc_id"), *keep,
                           tokens.alias("terms"))
-    if not stop.is_literal:
-        docs = _drop_stop_terms(docs, stop, keep)
-    return docs
 
 
-def _drop_stop_terms(docs: DataFrame, stop: StopList, keep: tuple[str, ...]) -> DataFrame:
-    """Stop-word removal against a large list: explode, anti-join, regroup in order."""
-    occ = docs.select("doc_id", F.posexplode("terms").alias("pos", "word"))
-    kept = occ.join(stop.table, "word", "left_anti")
-    regrouped = kept.groupBy("doc_id").agg(
-        F.array_sort(F.collect_list(F.struct("pos", "word"))).alias("_t"))
-    rebuilt = docs.drop("terms").join(regrouped, "doc_id", "left")
-    return rebuilt.select("doc_id", *keep, F.coalesce(
-        F.transform("_t", lambda s: s["word"]), F.array(F.lit(""))).alias("terms"))
+def term_runs(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``(*keep, word, tf)``: each document's different terms and how often it has them.
+
+    The terms are sorted once; a term's count is the length of its run.
+    """
+    staged = docs.select(*keep, F.array_sort(F.filter("terms", lambda t: t != "")).alias("_t"))
+    starts = F.filter(F.sequence(F.lit(0), F.size("_t") - 1),
+                      lambda i: (i == 0) | (F.get("_t", i) != F.get("_t", i - 1)))
+    staged = staged.where(F.size("_t") > 0).select(*keep, "_t", starts.alias("_s"))
+    runs = F.transform("_s", lambda s, n: F.struct(
+        F.get("_t", s).alias("word"),
+        (F.coalesce(F.get("_s", n + 1), F.size("_t")) - s).cast("bigint").alias("tf")))
+    return staged.select(*keep, F.explode(runs).alias("_r")).select(*keep, "_r.*")
 
 
 def term_statistics(docs: DataFrame) -> DataFrame:
     """``(word, df, cf)`` for every non-empty term."""
-    occ = docs.select(F.posexplode("terms").alias("pos", "word"), F.col("terms"))
-    occ = occ.where(F.col("word") != "").select(
-        "word", (F.array_position("terms", F.col("word")) == F.col("pos") + 1)
-        .cast("int").alias("first"))
-    return occ.groupBy("word").agg(F.sum("first").cast("bigint").alias("df"),
-                                   F.count(F.lit(1)).alias("cf"))
+    return term_runs(docs).groupBy("word").agg(F.count(F.lit(1)).alias("df"), F.sum("tf").alias("cf"))
 
 
 def vocabulary(stats: DataFrame, vocab_size: int = VOCAB_SIZE, min_df: int = MIN_DF) -> DataFrame:
     """``(index, word, df, cf)``: the capped vocabulary in ``cf`` then word order."""
     cand = stats.where((F.col("df") >= min_df) & (F.col("word") != ""))
-    indexed = global_index(cand, [F.col("cf").desc(), F.col("word").asc()])
-    return (indexed.where(F.col("index") < vocab_size)
+    order = [F.col("cf").desc(), F.col("word").asc()]
+    indexed = global_index(cand.orderBy(*order).limit(vocab_size), order)
+    return (indexed
             .select(F.col("index").cast("int"), "word", "df", "cf"))
 
 
@@ -82,24 +77,16 @@ def mean_tfidf(vocab: DataFrame, n_docs) -> DataFrame:
     return vocab.select("word", ((F.col("cf") / F.col("df")) * idf).alias("avg_tfidf"))
 
 
-def _vocab_side(vocab: DataFrame, vocab_size: int) -> DataFrame:
-    return F.broadcast(vocab) if vocab_size <= BROADCAST_VOCAB_LIMIT else vocab
-
-
-def document_weights(docs: DataFrame, vocab: DataFrame, n_docs, keep: tuple[str, ...] = (
-        "question",), vocab_size: int = VOCAB_SIZE) -> DataFrame:
+def document_weights(docs: DataFrame, vocab: DataFrame, n_docs,
+                     keep: tuple[str, ...] = ("question",)) -> DataFrame:
     """``(doc_id, *keep, word, tf, tfidf)`` for each vocabulary word of each document.
 
     Term frequencies are counted inside each document's array, so documents
-    are never shuffled; the capped vocabulary is broadcast to them.
+    are never shuffled; the vocabulary, which its cap bounds, is broadcast to them.
     """
-    per_doc = docs.select("doc_id", *keep, "terms", F.explode(F.array_distinct("terms")).alias("word"))
-    per_doc = per_doc.where(F.col("word") != "")
-    tf = F.size(F.filter("terms", lambda t: t == F.col("word"))).cast("bigint")
-    joined = per_doc.join(_vocab_side(vocab.select("word", "df"), vocab_size), "word")
+    joined = term_runs(docs, ("doc_id", *keep)).join(F.broadcast(vocab.select("word", "df")), "word")
     idf = F.log((F.lit(n_docs) + 1) / (F.col("df") + 1))
-    with_tf = joined.select("doc_id", *keep, "word", tf.alias("tf"), "df")
-    return with_tf.select("doc_id", *keep, "word", "tf", (F.col("tf") * idf).alias("tfidf"))
+    return joined.select("doc_id", *keep, "word", "tf", (F.col("tf") * idf).alias("tfidf"))
 
 
 def top_keywords(weights: DataFrame, n: int = 3, keep: tuple[str, ...] = ("question",)) -> DataFrame:

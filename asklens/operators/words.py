@@ -2,8 +2,7 @@
 
 Counting is always a hash aggregation with map-side partial counts, so a
 hot word or tag (the pinned question is a tenth of all rows) is reduced in
-every task before the shuffle.  Stop words are removed with a literal set
-when the list is small and with an anti-join against the list otherwise.
+every task before the shuffle.  Stop words are removed with a literal set.
 """
 
 from __future__ import annotations
@@ -23,13 +22,10 @@ def word_occurrences(df: DataFrame, stop: StopList, text_col: str = "question",
     spaces, and empty tokens and stop words are dropped.
     """
     tokens = split_words(cleaner(F.col(text_col)))
-    if stop.is_literal:
-        stops = sorted(stop.words)
-        kept = F.filter(tokens, (lambda t: (t != "") & ~t.isin(stops)) if stops
-                        else (lambda t: t != ""))
-        return df.select(*keep, F.explode(kept).alias("word"))
-    words = df.select(*keep, F.explode(F.filter(tokens, lambda t: t != "")).alias("word"))
-    return words.join(stop.table, on="word", how="left_anti")
+    stops = sorted(stop.words)
+    kept = F.filter(tokens, (lambda t: (t != "") & ~t.isin(stops)) if stops
+                    else (lambda t: t != ""))
+    return df.select(*keep, F.explode(kept).alias("word"))
 
 
 def count_by(df: DataFrame, key: str | list[str]) -> DataFrame:

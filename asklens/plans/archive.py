@@ -133,16 +133,8 @@ def question_clean_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three cleaned forms of each question."""
     stop = common.stop_list(spark, tables_dir)
     recs = common.records(spark, tables_dir)
-    if stop.is_literal:
-        terms = clean_terms(F.col("question"), stop.words)
-        return recs.select("question", clean_alnum(F.col("question")).alias("clean_alnum"),
-                           terms.alias("clean_terms"),
-                           clean_cluster(F.col("question")).alias("clean_cluster"))
-    from asklens.operators import tfidf
-
-    docs = tfidf.documents(recs, stop, keep=("question",))
-    return docs.select("question", clean_alnum(F.col("question")).alias("clean_alnum"),
-                       F.array_join("terms", " ").alias("clean_terms"),
+    return recs.select("question", clean_alnum(F.col("question")).alias("clean_alnum"),
+                       clean_terms(F.col("question"), stop.words).alias("clean_terms"),
                        clean_cluster(F.col("question")).alias("clean_cluster"))
 
 

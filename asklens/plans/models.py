@@ -18,10 +18,12 @@ from asklens.session import run_folder, table_path
 # DuckDB SQL over the label_catalog table stating exactly what
 # ``label_catalog_entries`` returns; the tests compare the two.
 LABEL_CATALOG_ENTRIES_SQL = r"""
-SELECT CAST(regexp_extract(line, '^\s*(\d+):(.*?) \((.*)\)\s*$', 1) AS INTEGER) AS prediction,
+SELECT DISTINCT ON (prediction)
+       CAST(regexp_extract(line, '^\s*(\d+):(.*?) \((.*)\)\s*$', 1) AS INTEGER) AS prediction,
        regexp_extract(line, '^\s*(\d+):(.*?) \((.*)\)\s*$', 2) AS label_text,
        regexp_extract(line, '^\s*(\d+):(.*?) \((.*)\)\s*$', 3) AS description
 FROM label_catalog WHERE regexp_matches(line, '^\s*(\d+):(.*?) \((.*)\)\s*$')
+ORDER BY prediction, label_text, description
 """
 
 
@@ -113,11 +115,8 @@ def cluster_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     stop = common.stop_list(spark, tables_dir)
     tokens = F.filter(split_words(F.col(topics.CLEAN_COL)), lambda t: t != "")
     occ = rows.select("prediction", F.explode(tokens).alias("word"))
-    if stop.is_literal:
-        if stop.words:
-            occ = occ.where(~F.col("word").isin(sorted(stop.words)))
-    else:
-        occ = occ.join(stop.table, "word", "left_anti")
+    if stop.words:
+        occ = occ.where(~F.col("word").isin(sorted(stop.words)))
     return top_per_group(count_by(occ, ["prediction", "word"]), "prediction", 10)
 
 

@@ -1,27 +1 @@
 """Readers for the archive, the message feed, listing pages and parameter tables."""
-
-from __future__ import annotations
-
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-
-def spread_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrives in fewer splits than the cluster has cores.
-
-    Parsing and text cleaning are CPU-bound per row.  A large table is read
-    in many splits and is returned unchanged; a table stored as one or a few
-    unsplittable row groups would otherwise be parsed by a handful of tasks,
-    so it is redistributed round-robin (one shuffle of the raw rows) to use
-    every core.  Only the plan is inspected, no job runs.
-
-    The filter on the partition id after the exchange always holds.  The
-    optimizer treats it as non-deterministic and pushes no later filter past
-    it, so a filter on a parsed field (or the non-empty check it infers for
-    an ``explode``) runs after the exchange in every task, not before it in
-    the few scan tasks.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores).where(F.spark_partition_id() >= 0)
-    return df

@@ -13,9 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Above this many distinct entries a stop list is not shipped to tasks as a
-# literal set; operators then fall back to joins against the table.
-STOP_LIST_LITERAL_LIMIT = 50_000
+# A stop list is written by hand and held as a literal set; a longer table is not one.
+STOP_LIST_LIMIT = 50_000
 
 UNKNOWN_LABEL = "Unknown"
 
@@ -23,24 +22,19 @@ _LABEL_LINE = r"^\s*(\d+):(.*?) \((.*)\)\s*$"
 
 
 class StopList:
-    """A stop list held as a literal set when small, else as a table."""
+    """A stop list held as a literal set."""
 
-    def __init__(self, words: frozenset[str] | None, table: DataFrame | None = None):
+    def __init__(self, words: frozenset[str]):
         self.words = words
-        self.table = table
-
-    @property
-    def is_literal(self) -> bool:
-        return self.words is not None
 
     @classmethod
-    def from_table(cls, table: DataFrame, column: str = "word",
-                   limit: int = STOP_LIST_LITERAL_LIMIT) -> "StopList":
-        distinct = table.select(F.col(column).alias("word")).where(F.col("word").isNotNull()).distinct()
-        head = distinct.limit(limit + 1).collect()
-        if len(head) <= limit:
-            return cls(frozenset(r["word"] for r in head))
-        return cls(None, distinct)
+    def from_table(cls, table: DataFrame, column: str = "word", limit: int = STOP_LIST_LIMIT) -> "StopList":
+        """The distinct entries of ``table``; more than ``limit`` are an error."""
+        head = (table.select(F.col(column).alias("word")).where(F.col("word").isNotNull())
+                .distinct().limit(limit + 1).collect())
+        if len(head) > limit:
+            raise ValueError(f"a stop list holds at most {limit} words")
+        return cls(frozenset(r["word"] for r in head))
 
     @classmethod
     def of(cls, words) -> "StopList":
@@ -68,14 +62,17 @@ def parse_label_lines(lines: DataFrame) -> DataFrame:
     """``(prediction, label_text, description)`` from ``id:name (description)`` lines.
 
     The id ends at the first colon; later colons belong to the description.
-    Blank lines and lines of another form give no row.
+    Blank lines and lines of another form give no row.  An id listed more than once has one row,
+    the first by name and description.
     """
     m = F.col("line")
     parsed = lines.where(m.rlike(_LABEL_LINE)).select(
         F.regexp_extract(m, _LABEL_LINE, 1).cast("int").alias("prediction"),
         F.regexp_extract(m, _LABEL_LINE, 2).alias("label_text"),
         F.regexp_extract(m, _LABEL_LINE, 3).alias("description"))
-    return parsed.where(F.col("prediction").isNotNull())
+    parsed = parsed.where(F.col("prediction").isNotNull())
+    entry = F.min(F.struct("label_text", "description")).alias("_entry")
+    return parsed.groupBy("prediction").agg(entry).select("prediction", "_entry.*")
 
 
 def read_label_catalog(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

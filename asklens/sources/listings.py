@@ -21,8 +21,6 @@ from urllib.parse import urljoin
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
-from asklens.sources import spread_scan
-
 PAGE_SCHEMA = "page_id bigint, url string, html string"
 
 ARTICLE_SCHEMA = ("page_id bigint, position int, has_link boolean, has_keyword boolean, "
@@ -39,7 +37,7 @@ DATE_CLASS = "sub-time"
 
 class _Article:
     __slots__ = ("position", "has_link", "title", "href", "keyword_depth", "has_keyword",
-                 "spans", "span_depth", "span_buf", "date_depth", "date_buf", "has_date",
+                 "spans", "open_spans", "date_depth", "date_buf", "has_date",
                  "depth")
 
     def __init__(self, position: int, depth: int):
@@ -50,9 +48,8 @@ class _Article:
         self.href = None
         self.has_keyword = False
         self.keyword_depth = None
-        self.spans: list[str] = []
-        self.span_depth = None
-        self.span_buf: list[str] = []
+        self.spans: list[list[str]] = []  # pieces of text of each span, in order of their start
+        self.open_spans: list[tuple[int, list[str]]] = []
         self.has_date = False
         self.date_depth = None
         self.date_buf: list[str] = []
@@ -97,17 +94,17 @@ class ArticleParser(HTMLParser):
                 art.has_keyword = True
                 art.keyword_depth = None if void else depth
             elif (tag == "span" and not void and art.keyword_depth is not None
-                  and art.span_depth is None and depth > art.keyword_depth):
-                art.span_depth = depth
-                art.span_buf = []
+                  and depth > art.keyword_depth):
+                art.spans.append([])
+                art.open_spans.append((depth, art.spans[-1]))
             if DATE_CLASS in classes and not art.has_date:
                 art.has_date = True
                 art.date_depth = None if void else depth
 
     def handle_data(self, data):
         for art in self.open:
-            if art.span_depth is not None:
-                art.span_buf.append(data)
+            for _, pieces in art.open_spans:
+                pieces.append(data)
             if art.date_depth is not None:
                 art.date_buf.append(data)
 
@@ -123,9 +120,8 @@ class ArticleParser(HTMLParser):
 
     def _close(self, tag, depth):
         for art in list(self.open):
-            if art.span_depth == depth:
-                art.spans.append("".join(art.span_buf))
-                art.span_depth = None
+            if art.open_spans and art.open_spans[-1][0] == depth:
+                art.open_spans.pop()
             if art.keyword_depth == depth:
                 art.keyword_depth = None
             if art.date_depth == depth:
@@ -172,14 +168,14 @@ def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     except ValueError:
                         pass
                 out.append((page_id, art.position, art.has_link, art.has_keyword, art.has_date,
-                            art.title, href, art.spans if art.has_keyword else None,
+                            art.title, href, ["".join(s) for s in art.spans] if art.has_keyword else None,
                             "".join(art.date_buf) if art.has_date else None))
         yield pd.DataFrame(out, columns=cols)
 
 
 def read_listing_pages(spark: SparkSession, path: str) -> DataFrame:
     """Stored fetches ``(page_id, url, html)``."""
-    return spread_scan(spark.read.schema(PAGE_SCHEMA).parquet(path))
+    return spark.read.schema(PAGE_SCHEMA).parquet(path)
 
 
 def extract_articles(pages: DataFrame) -> DataFrame:

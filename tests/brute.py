@@ -99,8 +99,8 @@ def tag_counts(tag_lists, normalize=True):
     return c
 
 
-STRICT = re.compile(r"^\d{2}:\d{2} \| \d{2}/\d{2}/\d{4}$")
-LENIENT = re.compile(r"^\d{1,2}:\d{1,2} \| \d{1,2}/\d{1,2}/\d{4}$")
+STRICT = re.compile(r"^\d{2}:\d{2} \| \d{2}/\d{2}/\d{4}")
+LENIENT = re.compile(r"^\d{1,2}:\d{1,2} \| \d{1,2}/\d{1,2}/\d{4}")
 
 
 def read_date(text, lenient=False):
@@ -108,7 +108,7 @@ def read_date(text, lenient=False):
         return None
     if lenient:
         text = text.strip()
-    if not (LENIENT if lenient else STRICT).match(text):
+    if not (LENIENT if lenient else STRICT).fullmatch(text):
         return None
     h, m, d, mo, y = (int(x) for x in re.split(r"\D+", text))
     try:
