@@ -7,7 +7,7 @@ compared exactly, and similar lines form components.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
@@ -49,13 +49,17 @@ def line_sets(texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
     return sets, [np.ones(len(s)) for s in sets]
 
 
-@F.pandas_udf(ArrayType(LongType()))
-def _bands(texts: pd.Series) -> pd.Series:
+@F.arrow_udf(ArrayType(LongType()))
+def _bands(texts: pa.Array) -> pa.Array:
     """The bands of each line; none for one that repeats an earlier line of its batch."""
-    out = pd.Series([[]] * len(texts), dtype=object)
-    new = ~texts.duplicated().to_numpy()
-    out[new] = pd.Series(list(line_bands(list(texts[new]))), index=out.index[new], dtype=object)
-    return out
+    lines = texts.to_pylist()
+    first: dict[str, int] = {}
+    for i, line in enumerate(lines):
+        first.setdefault(line, i)
+    sizes = np.zeros(len(lines) + 1, dtype=np.int32)
+    sizes[[i + 1 for i in first.values()]] = BANDS
+    bands = line_bands(list(first)).ravel()
+    return pa.ListArray.from_arrays(pa.array(np.cumsum(sizes, dtype=np.int32)), pa.array(bands))
 
 
 def line_classes(docs: DataFrame) -> DataFrame:

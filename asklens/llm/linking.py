@@ -13,8 +13,10 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from asklens.llm.shingles import BLOCK_CHARS, Weighted
 
@@ -43,12 +45,12 @@ def likely_in(keys: DataFrame) -> Callable[[Column], Column]:
         bits[part - 1] = np.frombuffer(value, dtype=np.uint8)
     shared = keys.sparkSession.sparkContext.broadcast(bits.ravel())
 
-    @F.pandas_udf("boolean")
-    def test(values: pd.Series) -> pd.Series:
-        sizes = values.map(len).to_numpy()
-        at = np.concatenate([*values, np.empty(0, np.int64)]).astype(np.int64) & (FILTER_BITS - 1)
+    @F.arrow_udf(BooleanType())
+    def test(values: pa.Array) -> pa.Array:
+        sizes = np.diff(values.offsets.to_numpy())
+        at = values.flatten().to_numpy(zero_copy_only=False) & (FILTER_BITS - 1)
         hits = (shared.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1
-        return pd.Series(np.bincount(np.repeat(np.arange(len(sizes)), sizes), hits, len(sizes)) > 0)
+        return pa.array(np.bincount(np.repeat(np.arange(len(sizes)), sizes), hits, len(sizes)) > 0)
 
     return test
 
@@ -119,13 +121,13 @@ def _shingled(groups: Iterator[dict[str, np.ndarray]],
         yield from ready()
 
 
-def _settle(sets: Weighted, order: np.ndarray, threshold: float) -> tuple[list[tuple[int, int]], np.ndarray]:
+def _settle(sets: Weighted, count: int, order: np.ndarray, threshold: float) -> tuple[list[tuple[int, int]], np.ndarray]:
     """A spanning forest of the links between similar sets, and each set's tree.
 
     The sets in ``order`` are compared with all that aren't in their tree yet.  If those are all
     sets, what is in the first one's tree needs no comparison of its own: each set outside makes it.
     """
-    tree, links = np.arange(len(sets.sizes)), []
+    tree, links = np.arange(count), []
     for n, i in enumerate(order):
         apart = tree != tree[i]
         if not apart.any():
@@ -160,7 +162,7 @@ def similar_links(pairs: DataFrame, texts: DataFrame, shingle: Shingler, thresho
             keys, leader, asks = group["key"], group["leader"][0], group["asks"]
             first = np.flatnonzero(keys == leader)
             order = np.concatenate([first, np.flatnonzero(asks & (keys != leader))]).astype(int)
-            links, tree = _settle(sets, order, threshold)
+            links, tree = _settle(sets, len(keys), order, threshold)
             out += [(leader, keys[i], keys[j]) for i, j in links]
             if group["parts"][0] > 1 and len(first):
                 out += [(leader, k, None) for k in keys[tree != tree[first[0]]]]

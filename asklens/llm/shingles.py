@@ -33,6 +33,17 @@ def blocks(texts: list[str], chars: int = BLOCK_CHARS):
         yield slice(first, len(texts))
 
 
+def _runs(points: np.ndarray, k: int) -> np.ndarray:
+    """Polynomial hashes of all runs of ``k`` numbers, joined from runs of half the length."""
+    if k == 1:
+        return points
+    half = k // 2
+    values = _runs(points, half)
+    factor = np.uint64(pow(int(_STEP), half, 1 << 64))
+    both = values[:len(values) - half] * factor + values[half:]
+    return both if k % 2 == 0 else both[:-1] * _STEP + points[k - 1:]
+
+
 def char_shingles(texts: list[str], k: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``k`` characters, and where each text's begin.
 
@@ -43,9 +54,7 @@ def char_shingles(texts: list[str], k: int) -> tuple[np.ndarray, np.ndarray]:
     sizes = np.array([len(t) for t in texts], dtype=np.int64)
     if not len(points):
         return np.empty(0, np.uint64), np.zeros(len(texts), np.int64)
-    values = np.zeros(len(points) - k + 1, dtype=np.uint64)
-    for j in range(k):
-        values = values * _STEP + points[j:len(points) - k + 1 + j]
+    values = _runs(points.astype(np.uint64), k)
     inside = np.ones(len(values), dtype=bool)
     ends = np.cumsum(sizes)
     for j in range(1, k):  # runs that reach into the next text
@@ -93,6 +102,13 @@ class Weighted:
     """Sets of weighted shingles, to compare one with all others."""
 
     def __init__(self, keys: list[np.ndarray], weights: list[np.ndarray]):
+        if len(keys) == 2:  # most groups: no common codes needed
+            _, a, b = np.intersect1d(*keys, assume_unique=True, return_indices=True)
+            shared = np.minimum(weights[0][a], weights[1][b]).sum()
+            similar = shared / (weights[0].sum() + weights[1].sum() - shared)
+            self.pair = np.array([[1.0, similar], [similar, 1.0]])
+            return
+        self.pair = None
         sizes = np.array([len(k) for k in keys])
         self.starts, self.sizes = np.cumsum(sizes) - sizes, sizes
         distinct, self.codes = np.unique(np.concatenate(keys), return_inverse=True)
@@ -102,6 +118,8 @@ class Weighted:
 
     def similarity(self, i: int) -> np.ndarray:
         """Weighted Jaccard similarity of set ``i`` with every set; no set may be empty."""
+        if self.pair is not None:
+            return self.pair[i]
         own = slice(self.starts[i], self.starts[i] + self.sizes[i])
         self.row[self.codes[own]] = self.weights[own]
         shared = np.add.reduceat(np.minimum(self.row[self.codes], self.weights), self.starts)
