@@ -33,9 +33,9 @@ SMOOTHING = 0.1
 UNKNOWN_LETTER = 1e-7
 HASH_STEP = np.uint64(0x9E3779B97F4A7C15)
 #: Word scores that a task keeps.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 200_000
 #: Characters of text whose words are scored together.
-BLOCK_CHARS = 2_000_000
+BLOCK_CHARS = 1_000_000
 
 
 def words_of(text: str | None) -> list[str]:

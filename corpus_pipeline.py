@@ -23,23 +23,37 @@ from asklens.llm.packing import pack_documents
 from asklens.session import run_folder, table_path
 
 
+#: Rows that Spark hands to Python at once.  Documents can be long, and the default of 10,000 takes
+#: much memory on both sides.
+BATCH_ROWS = 2000
+
+
+def _small_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+
+
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    _small_batches(spark)
     return in_known_language(docs)
 
 
 def distinct_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    _small_batches(spark)
     return without_repeated_lines(docs)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    _small_batches(spark)
     return without_near_copies(docs)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    _small_batches(spark)
     return mixed_corpus(docs)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    _small_batches(spark)
     return pack_documents(docs)
 
 
