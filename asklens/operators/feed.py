@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from asklens.functions.dates import created_at
 from asklens.functions.records import decode_payload
+from asklens.operators.indexing import global_index
 from asklens.sources.feed import ARCHIVE_TOPIC, LIVE_TOPIC
 
 
@@ -79,3 +81,34 @@ def latest_message_per_url(records: DataFrame) -> DataFrame:
     return (records.where(F.col("url").isNotNull())
             .groupBy("url").agg(F.max_by(payload, order).alias("_m"))
             .select("url", "_m.question", "_m.tags", "_m.created_date", "_m.msg_ts"))
+
+
+CRAWLER_UTC_HOURS = 7  # creation times are local to the site, at UTC+7
+
+
+def creation_lag(records: DataFrame) -> DataFrame:
+    """How far broker time lies behind creation time, per topic partition and UTC hour.
+
+    The exact median comes from positions in one global order of all lags, so an hour with very many
+    messages is spread over tasks like any other rows.
+    """
+    keys = ["topic", "part_no", "hour"]
+    sent = F.unix_micros("msg_ts")
+    hour_us = 3_600_000_000
+    made = created_at(F.col("created_date"))
+    made_s = (F.unix_date(made.cast("date")).cast("bigint") * 86_400 + F.hour(made) * 3600
+              + F.minute(made) * 60 - CRAWLER_UTC_HOURS * 3600)
+    lags = records.select("topic", "part_no", F.timestamp_micros(sent - F.pmod(sent, F.lit(hour_us))).alias("hour"),
+                          (sent - made_s * 1_000_000).alias("_lag"))
+    # Undated messages come last within their hour and don't move the positions of the others.
+    order = [*[F.col(k).asc() for k in keys], F.col("_lag").asc_nulls_last()]
+    placed = global_index(lags, order, "_at")
+    hours = placed.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("messages"), F.count("_lag").alias("dated"), F.min("_at").alias("_first"),
+        F.min("_lag").alias("min_lag_us"), F.max("_lag").alias("max_lag_us"))
+    middle = hours.where(F.col("dated") > 0).select(F.explode(F.array_distinct(F.array(
+        F.col("_first") + F.floor((F.col("dated") - 1) / 2), F.col("_first") + F.floor(F.col("dated") / 2))))
+        .alias("_at"))
+    medians = placed.join(middle, "_at").groupBy(*keys).agg(F.avg("_lag").alias("median_lag_us"))
+    return hours.join(medians, keys, "left").select(
+        *keys, "messages", "dated", "min_lag_us", "median_lag_us", "max_lag_us")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from asklens.functions.dates import calendar_parts, created_at
@@ -106,3 +106,20 @@ def duplicate_urls(records_with_text: DataFrame) -> DataFrame:
             .where(F.col("rows") >= 2)
             .select("url", "rows", (F.col("rows") - F.col("_distinct_text")).alias("exact_repeats"),
                     "distinct_questions", "distinct_dates"))
+
+
+def edit_versions(records: DataFrame) -> DataFrame:
+    """Versions of every URL recorded more than once: distinct pairs of question and tag set.
+
+    Versions are numbered by the least crawl counter, then by text and tags, nulls first.  Copies are
+    counted before the URL's versions meet, so a re-crawled page brings one row per version.
+    """
+    versions = (records.where(F.col("url").isNotNull())
+                .select("url", "question", F.sort_array(F.array_distinct("tags")).alias("tags"), "index_question")
+                .groupBy("url", "question", "tags")
+                .agg(F.min("index_question").alias("first_index"), F.count(F.lit(1)).alias("records")))
+    order = Window.partitionBy("url").orderBy("first_index", "question", "tags")
+    numbered = versions.select("*", F.row_number().over(order).alias("version"),
+                               F.sum("records").over(Window.partitionBy("url")).alias("_copies"))
+    return numbered.where(F.col("_copies") > 1).select(
+        "url", "version", "question", "tags", "first_index", "records")

@@ -106,3 +106,49 @@ def top_per_group(counts: DataFrame, group: str | list[str], n: int = 10,
     w = Window.partitionBy(*groups).orderBy(F.col(measure).desc(), F.col(item).asc())
     ranked = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
     return ranked.select(*groups, F.col("rank").cast("int"), item, measure)
+
+
+def monthly_shares(counts: DataFrame) -> DataFrame:
+    """Each tag's ``share`` of its month's occurrences, and its ``change`` from the month before.
+
+    ``counts`` has ``(month_year, tag, count)``.  A tag new to a month had a share of 0 before; when
+    the month before has no occurrences at all, the change is null.
+    """
+    totals = counts.groupBy("month_year").agg(F.sum("count").alias("_total"))
+    before = F.date_format(F.add_months(F.to_date(F.concat("month_year", F.lit("-01"))), -1), "yyyy-MM")
+    months = totals.withColumn("_before", before).join(
+        totals.select(F.col("month_year").alias("_before"), F.lit(True).alias("_known")), "_before", "left")
+    shares = counts.join(months, "month_year").withColumn("share", F.col("count") / F.col("_total"))
+    w = Window.partitionBy("tag").orderBy("month_year")
+    earlier = F.when(F.lag("month_year").over(w) == F.col("_before"), F.lag("share").over(w)).otherwise(0.0)
+    return shares.select("month_year", "tag", "count", "share",
+                         F.when(F.col("_known"), F.col("share") - earlier).alias("change"))
+
+
+def compound_words(texts: DataFrame, text_col: str, min_texts: int = 3) -> DataFrame:
+    """Neighbouring tokens found in at least ``min_texts`` texts, scored by how often they go together.
+
+    The score is pointwise mutual information normalised to at most 1, which means that neither token
+    occurs without the other.  ``texts`` holds cleaned, distinct, non-empty texts.
+    """
+    tokens = split_words(F.col(text_col))
+    pairs = F.zip_with(F.slice(tokens, 1, F.size(tokens) - 1), F.slice(tokens, 2, F.size(tokens)),
+                       lambda a, b: F.concat_ws(" ", a, b))
+    staged = texts.where(F.col(text_col).contains(" ")).select(pairs.alias("_pairs"))
+    # One row per occurrence, and one per text that has the pair; both shrink before the shuffle.
+    seen = F.concat(
+        F.transform("_pairs", lambda p: F.struct(p.alias("phrase"), F.lit(1).alias("n"), F.lit(0).alias("texts"))),
+        F.transform(F.array_distinct("_pairs"),
+                    lambda p: F.struct(p.alias("phrase"), F.lit(0).alias("n"), F.lit(1).alias("texts"))))
+    counts = (staged.select(F.inline(seen)).groupBy("phrase")
+              .agg(F.sum("n").alias("count"), F.sum("texts").alias("_texts"))
+              .withColumn("_a", F.substring_index("phrase", " ", 1))
+              .withColumn("_b", F.substring_index("phrase", " ", -1)))
+    first = counts.groupBy("_a").agg(F.sum("count").cast("double").alias("_na"))
+    second = counts.groupBy("_b").agg(F.sum("count").cast("double").alias("_nb"))
+    total = counts.select(F.sum("count").cast("double")).scalar()
+    scored = (counts.where(F.col("_texts") >= min_texts).join(first, "_a").join(second, "_b")
+              .withColumn("_n", total))
+    score = F.when(F.col("_n") == F.col("count"), 1.0).otherwise(
+        F.ln(F.col("count") * F.col("_n") / (F.col("_na") * F.col("_nb"))) / F.ln(F.col("_n") / F.col("count")))
+    return scored.select("phrase", "count", score.alias("score"))

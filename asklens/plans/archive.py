@@ -17,7 +17,7 @@ from asklens.operators import records as rec_ops
 from asklens.operators import words
 from asklens.operators.words import count_by, rank_by_count, tag_occurrences, top_per_group
 from asklens.plans import common, jobs
-from asklens.session import run_folder, table_path
+from asklens.session import run_folder, state_folder, table_path
 from asklens.sinks import publish, topic_messages
 from asklens.sources.archive import read_archive
 from asklens.sources.catalog import read_stop_words
@@ -44,12 +44,12 @@ def _archive(tables_dir: str) -> str:
 
 def parse_archive_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed records of every archive row, stored as a columnar table."""
-    return jobs.store_records_job(spark, _archive(tables_dir), run_folder(spark, "records"))
+    return jobs.store_records_job(spark, _archive(tables_dir), state_folder(spark, "records", _archive(tables_dir)))
 
 
 def batch_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ranked content-word counts over all archived questions (snapshot replaced)."""
-    target = run_folder(spark, "wordcount")
+    target = state_folder(spark, "wordcount", _archive(tables_dir))
     jobs.word_count_job(spark, _archive(tables_dir), table_path(tables_dir, common.STOP_WORDS),
                         target)
     return rank_by_count(spark.read.parquet(target), key="word")
@@ -57,21 +57,21 @@ def batch_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def batch_tag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ranked normalised-tag counts over all archived questions (snapshot replaced)."""
-    target = run_folder(spark, "tagcount")
+    target = state_folder(spark, "tagcount", _archive(tables_dir))
     jobs.tag_count_job(spark, _archive(tables_dir), target)
     return rank_by_count(spark.read.parquet(target), key="tag")
 
 
 def question_calendar_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One record per URL with calendar parts, written keyed by URL."""
-    target = run_folder(spark, "calendar")
+    target = state_folder(spark, "calendar", _archive(tables_dir))
     jobs.calendar_job(spark, _archive(tables_dir), target)
     return spark.read.parquet(target)
 
 
 def tfidf_distinctive_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words ranked by mean TF-IDF over the questions containing them."""
-    target = run_folder(spark, "tfidf")
+    target = state_folder(spark, "tfidf", _archive(tables_dir))
     jobs.tfidf_job(spark, _archive(tables_dir), table_path(tables_dir, common.STOP_WORDS), target)
     return rank_by_count(spark.read.parquet(target), "avg_tfidf", key="word")
 
@@ -84,7 +84,7 @@ def encode_question_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unparsable_archive_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive rows that are not one JSON object, with the kind of fault (quarantined)."""
-    return jobs.unparsable_job(spark, _archive(tables_dir), run_folder(spark, "quarantine"))
+    return jobs.unparsable_job(spark, _archive(tables_dir), state_folder(spark, "quarantine", _archive(tables_dir)))
 
 
 def record_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -203,6 +203,33 @@ def monthly_tag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return count_by(occ, ["month_year", "tag"])
 
 
+def tag_share_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each tag's share of its month's tag occurrences, with the change from the month before."""
+    return words.monthly_shares(monthly_tag_counts(spark, tables_dir).where(
+        F.col("month_year").isNotNull()))
+
+
+def compound_word_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Neighbouring syllables that go together far more often than chance, best first.
+
+    Vietnamese puts spaces between syllables; these pairs are likely words.  Each wording counts once.
+    """
+    texts = common.records(spark, tables_dir).select(clean_alnum(F.col("question")).alias("text"))
+    distinct = texts.where(F.col("text") != "").distinct()
+    return rank_by_count(words.compound_words(distinct, "text"), "score", key="phrase")
+
+
+def question_edit_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The distinct question texts and tag sets of every re-crawled URL, in crawl order."""
+    return rec_ops.edit_versions(common.records(spark, tables_dir))
+
+
+def nightly_batch_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild every serving snapshot from one parse of the archive; a row per snapshot."""
+    return jobs.batch_refresh_job(spark, _archive(tables_dir), table_path(tables_dir, common.STOP_WORDS),
+                                  state_folder(spark, "nightly", _archive(tables_dir)))
+
+
 def heavy_hitter_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Content words making up at least 0.1% of all word occurrences.
 

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from asklens.operators import topics
-from asklens.session import app_folder, path_exists, table_path
+from asklens.session import path_exists, state_folder, table_path
 from asklens.sources.archive import archive_records
 from asklens.sources.catalog import StopList, load_stop_list, read_label_catalog
 
@@ -32,8 +30,8 @@ def labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_folder(spark: SparkSession, archive_path: str) -> str:
-    digest = hashlib.sha1(archive_path.encode("utf-8")).hexdigest()[:16]
-    return app_folder(spark, "models", digest)
+    """Where the topic model of this archive lies, for every application that shares the folder."""
+    return state_folder(spark, "topic-model", archive_path, per_version=True)
 
 
 def topic_model_path(spark: SparkSession, tables_dir: str) -> str:
@@ -43,7 +41,8 @@ def topic_model_path(spark: SparkSession, tables_dir: str) -> str:
     archive = table_path(tables_dir, ARCHIVE)
     base = model_folder(spark, archive)
     model = f"{base}/model"
-    if not path_exists(spark, f"{model}/metadata"):
+    # The export is written last: a training run that stopped halfway is done again.
+    if not path_exists(spark, f"{base}/export/_SUCCESS"):
         train_topic_model_job(spark, archive, model_path=model, loss_path=f"{base}/loss",
                               export_path=f"{base}/export", predictions_path=f"{base}/predictions")
     return model

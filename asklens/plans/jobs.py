@@ -3,11 +3,15 @@
 Each job reads the archive with its declared schema (never inferring one),
 computes its result with the operators, and replaces its snapshot.  Every
 function returns the result DataFrame as well, so callers can inspect or
-chain it.
+chain it.  ``archive_format`` says how the archive is stored: ``parquet``,
+``json`` (the lines that the live archiver writes) or ``records`` (the typed
+table of ``store_records_job``).
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,18 +33,20 @@ def store_records_job(spark: SparkSession, archive_path: str, target: str,
 
 
 def word_count_job(spark: SparkSession, archive_path: str, stop_words_path: str, target: str,
-                   fmt: str = "parquet", options: dict | None = None) -> DataFrame:
+                   fmt: str = "parquet", options: dict | None = None,
+                   archive_format: str = "parquet") -> DataFrame:
     """Occurrences of each content word, ranked; replaces the word-count snapshot."""
     stop = load_stop_list(spark, stop_words_path)
-    counts = rank_by_count(word_counts(archive_records(spark, archive_path), stop), key="word")
+    counts = rank_by_count(word_counts(archive_records(spark, archive_path, archive_format), stop), key="word")
     snapshot_overwrite(counts, target, fmt, options)
     return counts
 
 
 def tag_count_job(spark: SparkSession, archive_path: str, target: str,
-                  fmt: str = "parquet", options: dict | None = None) -> DataFrame:
+                  fmt: str = "parquet", options: dict | None = None,
+                  archive_format: str = "parquet") -> DataFrame:
     """Occurrences of each normalised tag, ranked; replaces the tag-count snapshot."""
-    counts = rank_by_count(tag_counts(archive_records(spark, archive_path)), key="tag")
+    counts = rank_by_count(tag_counts(archive_records(spark, archive_path, archive_format)), key="tag")
     snapshot_overwrite(counts, target, fmt, options)
     return counts
 
@@ -54,9 +60,10 @@ def calendar_index(records: DataFrame) -> DataFrame:
 
 
 def calendar_job(spark: SparkSession, archive_path: str, target: str,
-                 fmt: str = "parquet", options: dict | None = None) -> DataFrame:
+                 fmt: str = "parquet", options: dict | None = None,
+                 archive_format: str = "parquet") -> DataFrame:
     """Index one record per URL with calendar parts, keyed by URL."""
-    index = calendar_index(archive_records(spark, archive_path))
+    index = calendar_index(archive_records(spark, archive_path, archive_format))
     snapshot_keyed(index, target, "url", fmt, options)
     return index
 
@@ -64,10 +71,11 @@ def calendar_job(spark: SparkSession, archive_path: str, target: str,
 def tfidf_job(spark: SparkSession, archive_path: str, stop_words_path: str,
               target: str | None = None, vocab_size: int = tfidf.VOCAB_SIZE,
               min_df: int = tfidf.MIN_DF, fmt: str = "parquet",
-              options: dict | None = None) -> DataFrame:
+              options: dict | None = None,
+              archive_format: str = "parquet") -> DataFrame:
     """Words ranked by mean TF-IDF; the snapshot is written only when a target is given."""
     stop = load_stop_list(spark, stop_words_path)
-    recs = archive_records(spark, archive_path)
+    recs = archive_records(spark, archive_path, archive_format)
     docs = tfidf.documents(recs, stop, keep=())
     n_docs = recs.count()
     vocab = tfidf.vocabulary(tfidf.term_statistics(docs), vocab_size, min_df)
@@ -80,14 +88,15 @@ def tfidf_job(spark: SparkSession, archive_path: str, stop_words_path: str,
 def train_topic_model_job(spark: SparkSession, archive_path: str, model_path: str,
                           loss_path: str, export_path: str, predictions_path: str | None = None,
                           k: int = topics.K, seed: int = topics.SEED,
-                          max_iter: int = topics.MAX_ITER) -> DataFrame:
+                          max_iter: int = topics.MAX_ITER,
+                          archive_format: str = "parquet") -> DataFrame:
     """Fit the topic model, save it, write its loss report and export questions by cluster.
 
     Returns ``(question, prediction)`` for every training row.  With
     ``predictions_path`` the scored training rows (with tags and squared
     error) are also stored, for the cluster reports.
     """
-    rows = topics.training_rows(archive_records(spark, archive_path)).select("question", "tags")
+    rows = topics.training_rows(archive_records(spark, archive_path, archive_format)).select("question", "tags")
     # The rows are parsed and featurised once; fitting and scoring both read
     # the persisted features.
     features = Pipeline(stages=topics.feature_stages()).fit(rows)
@@ -110,10 +119,11 @@ def train_topic_model_job(spark: SparkSession, archive_path: str, model_path: st
 
 def label_topics_job(spark: SparkSession, archive_path: str, model_path: str,
                      catalog_path: str, target: str, catalog_format: str = "parquet",
-                     fmt: str = "parquet", options: dict | None = None) -> DataFrame:
+                     fmt: str = "parquet", options: dict | None = None,
+                     archive_format: str = "parquet") -> DataFrame:
     """Score archived questions with the saved model and name each cluster."""
     model = PipelineModel.load(model_path)
-    rows = topics.training_rows(archive_records(spark, archive_path)).select("question")
+    rows = topics.training_rows(archive_records(spark, archive_path, archive_format)).select("question")
     scored = topics.assign(model, rows).select("question", "prediction")
     labelled = topics.with_labels(scored, read_label_catalog(spark, catalog_path, catalog_format))
     out = labelled.select("question", "prediction", "label_text")
@@ -130,4 +140,35 @@ def unparsable_job(spark: SparkSession, archive_path: str, target: str) -> DataF
     return spark.read.parquet(target)
 
 
+#: Each snapshot of ``batch_refresh_job`` with the SQL control sum that its report gives.
+REFRESH_TOTALS = {
+    "records": "count(question)",
+    "word_counts": "sum(count)",
+    "tag_counts": "sum(count)",
+    "calendar_index": "count(month_year)",
+    "distinctive_words": "sum(avg_tfidf)",
+}
+
+
+def batch_refresh_job(spark: SparkSession, archive_path: str, stop_words_path: str, target: str,
+                      archive_format: str = "parquet") -> DataFrame:
+    """Parse the archive once, rebuild every serving snapshot from the typed records, and report.
+
+    Snapshots go under ``target``, each in a folder of its own name, over the earlier ones.  The
+    report has ``(snapshot, rows, total)``, read back from what was stored.
+    """
+    paths = {name: f"{target}/{name}" for name in REFRESH_TOTALS}
+    store_records_job(spark, archive_path, paths["records"], archive_format)
+    stored = {"archive_path": paths["records"], "archive_format": "records"}
+    word_count_job(spark, stop_words_path=stop_words_path, target=paths["word_counts"], **stored)
+    tag_count_job(spark, target=paths["tag_counts"], **stored)
+    calendar_job(spark, target=paths["calendar_index"], **stored)
+    tfidf_job(spark, stop_words_path=stop_words_path, target=paths["distinctive_words"], **stored)
+    reports = [spark.read.parquet(paths[name]).agg(
+        F.lit(name).alias("snapshot"), F.count(F.lit(1)).alias("rows"),
+        F.coalesce(F.expr(total).cast("double"), F.lit(0.0)).alias("total"))
+        for name, total in REFRESH_TOTALS.items()]
+    return reduce(DataFrame.unionByName, reports)
+
+
 __all__ = [n for n in dir() if n.endswith("_job")] + ["calendar_index"]

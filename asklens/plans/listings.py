@@ -88,3 +88,15 @@ def new_listing_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
     first = F.min_by(F.struct("question", "tags", "created_date"), order)
     out = new.groupBy("url").agg(first.alias("_r"), F.count(F.lit(1)).alias("pages"))
     return out.select("url", "_r.question", "_r.tags", "_r.created_date", "pages")
+
+
+def listing_archive_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stored page, how many accepted articles the archive already holds by URL."""
+    recs = lst.accepted(_fields(spark, tables_dir)).select("page_id", F.col("url").alias("_url"))
+    archived = common.records(spark, tables_dir).where(F.col("url").isNotNull()).select("url")
+    known = archived.distinct().select(F.col("url").alias("_url"), F.lit(1).alias("_held"))
+    per_page = recs.join(known, "_url", "left").groupBy("page_id").agg(
+        F.count(F.lit(1)).alias("accepted"), F.count("_held").alias("archived"))
+    joined = _pages(spark, tables_dir).select("page_id", "url").join(per_page, "page_id", "left")
+    return joined.fillna(0, ["accepted", "archived"]).select(
+        "page_id", "url", "accepted", "archived", (F.col("accepted") - F.col("archived")).alias("added"))

@@ -12,7 +12,7 @@ from asklens.functions.text import split_words
 from asklens.operators import tfidf, topics
 from asklens.operators.words import count_by, tag_occurrences, top_per_group
 from asklens.plans import common, jobs
-from asklens.session import run_folder, table_path
+from asklens.session import state_folder, table_path
 
 
 # DuckDB SQL over the label_catalog table stating exactly what
@@ -77,7 +77,8 @@ def label_question_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archived questions scored with the saved model and named from the catalogue."""
     return jobs.label_topics_job(
         spark, table_path(tables_dir, common.ARCHIVE), common.topic_model_path(spark, tables_dir),
-        table_path(tables_dir, common.LABELS), run_folder(spark, "labelled"))
+        table_path(tables_dir, common.LABELS),
+        state_folder(spark, "labelled", table_path(tables_dir, common.ARCHIVE)))
 
 
 def label_catalog_entries(spark: SparkSession, tables_dir: str) -> DataFrame:

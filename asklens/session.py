@@ -10,6 +10,7 @@ library never picks a machine-local temporary folder on its own.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,6 +35,22 @@ def app_folder(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), "asklens", app, *parts])
 
 
+def state_folder(spark: SparkSession, name: str, source: str, per_version: bool = False) -> str:
+    """Where the job ``name`` over ``source`` keeps what must outlast the application.
+
+    Every application with the same ``spark.checkpoint.dir`` gets the same folder.  A table stored
+    as one file changes only by being replaced; with ``per_version`` the new file gets a new folder,
+    so that a model or a stream position of the old one isn't taken for it.
+    """
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    if per_version and is_file(spark, source):
+        p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source)
+        fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        source = f"{source}@{fs.getFileStatus(p).getModificationTime()}"
+    digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
+    return "/".join([root.rstrip("/"), "asklens", "state", name, digest])
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of one job."""
     return app_folder(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from asklens.functions.records import ARCHIVE_SCHEMA, parse_records
+from asklens.functions.records import ARCHIVE_SCHEMA, RECORD_SCHEMA, parse_records
 
 
 def read_archive(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -22,7 +22,13 @@ def read_archive(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
 
 def archive_records(spark: SparkSession, path: str, fmt: str = "parquet",
                     keep_text: bool = False) -> DataFrame:
-    """Typed question records of the archive, one per archive row, repeats kept."""
+    """Typed question records of the archive, one per archive row, repeats kept.
+
+    ``fmt="records"`` reads the table of typed records that ``store_records_job`` writes: nothing is
+    parsed, and only the columns in use are read.
+    """
+    if fmt == "records":
+        return spark.read.schema(RECORD_SCHEMA).parquet(path)
     raw = read_archive(spark, path, fmt)
     if keep_text:
         raw = raw.withColumn("_json_str", raw["json_str"])

@@ -1,10 +1,14 @@
 """Live consumers, drained over the stored feed, agree with the same counts taken in batch."""
 
+import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from asklens.operators.words import tag_counts, word_counts
 from asklens.plans import common, feed, live
-from asklens.sources.feed import LIVE_TOPIC
+from asklens.sources.feed import LIVE_TOPIC, message_stream, read_feed
+from asklens.streaming import live as consumers
+from asklens.streaming.sinks import IndexSink, UpsertSink, await_all, read_upserts, start_upserts
 
 
 def _live_records(spark, tables_dir):
@@ -33,3 +37,79 @@ def test_live_word_counts_equal_batch_counts(spark, tables_dir):
 def test_live_question_feed_keeps_every_message(spark, tables_dir):
     fed = live.live_question_feed(spark, tables_dir)
     assert fed.count() == _live_records(spark, tables_dir).count()
+
+
+def test_search_documents_hold_the_newest_message_with_its_topic(spark, tables_dir):
+    docs = {r.url: r for r in live.live_search_documents(spark, tables_dir).collect()}
+    newest = {}
+    for r in _live_records(spark, tables_dir).where("url is not null").collect():
+        key = (r.msg_ts, r.part_no, r.msg_offset)
+        if r.url not in newest or key > newest[r.url][0]:
+            newest[r.url] = (key, r)
+    assert {u: (d.question, d.tags, d.created_date) for u, d in docs.items()} == {
+        u: (r.question, r.tags, r.created_date) for u, (_, r) in newest.items()}
+    model = PipelineModel.load(common.topic_model_path(spark, tables_dir))
+    texts = spark.createDataFrame([(d.question,) for d in docs.values() if d.question is not None], "question string")
+    cluster = {r.question: r.prediction for r in model.transform(texts).collect()}
+    names = {r.prediction: r.label_text for r in common.labels(spark, tables_dir).collect()}
+    for d in docs.values():
+        want = cluster.get(d.question)
+        assert d.prediction == want
+        assert d.label_text == (None if d.question is None else names.get(want, "Unknown"))
+
+
+def test_restarted_consumers_lose_and_repeat_nothing(spark, tables_dir, scratch):
+    feed_table = read_feed(spark, f"{tables_dir}/feed_messages.parquet")
+    live_rows = feed_table.where(F.col("topic") == LIVE_TOPIC)
+    early = F.pmod(F.hash("part_no", "msg_offset"), F.lit(2)) == 0
+
+    def consume():
+        messages = message_stream(spark, f"{scratch}/feed", topic=LIVE_TOPIC)
+        records = consumers.parsed_feed(messages)
+        counts = consumers.tag_count_stream(records)
+        top = consumers.TopTagsSink(f"{scratch}/top")
+        await_all(spark, [
+            consumers.archive_stream(messages, f"{scratch}/archive", f"{scratch}/c1", live.DRAIN),
+            consumers.record_feed(records, f"{scratch}/records", f"{scratch}/c2", live.DRAIN),
+            consumers.running_counts(counts, f"{scratch}/counts", f"{scratch}/c3", "tag", live.DRAIN),
+            start_upserts(counts, top, f"{scratch}/c4", trigger=live.DRAIN)])
+        return counts.schema
+
+    live_rows.where(early).write.parquet(f"{scratch}/feed")
+    consume()
+    live_rows.where(~early).write.mode("append").parquet(f"{scratch}/feed")
+    consume()
+    schema = consume()  # nothing new
+
+    records = _live_records(spark, tables_dir)
+    want = _as_dict(tag_counts(records, normalize=False), "tag")
+    assert spark.read.schema("json_str string").json(f"{scratch}/archive").count() == live_rows.count()
+    assert spark.read.parquet(f"{scratch}/records").count() == live_rows.count()
+    assert _as_dict(read_upserts(spark, f"{scratch}/counts", ["tag"], schema), "tag") == want
+    top = consumers.read_top_tags(spark, f"{scratch}/top").collect()
+    assert [r["count"] for r in sorted(top, key=lambda r: r["rank"])] == sorted(want.values(), reverse=True)[:10]
+
+
+@pytest.mark.parametrize("fold_every", [1, 2, 3, 100])
+def test_folded_batches_keep_the_latest_row_of_each_key(spark, scratch, fold_every):
+    sink = UpsertSink(f"{scratch}/sink", ["tag"], fold_every)
+    batches = [[("a", 1), (None, 1)], [("b", 1)], [("a", 2)], [(None, 5), ("c", 1)], [("a", 3)]]
+    frames = [spark.createDataFrame(b, "tag string, count bigint") for b in batches]
+    assert read_upserts(spark, sink.path, ["tag"], frames[0].schema).count() == 0
+    for number, frame in enumerate(frames):
+        sink(frame, number)
+        sink(frame, number)  # a batch is repeated after a failure
+    got = read_upserts(spark, sink.path, ["tag"], frames[0].schema)
+    assert _as_dict(got, "tag") == {"a": 3, "b": 1, "c": 1, None: 5}
+
+
+def test_index_sink_passes_format_and_options(spark, scratch):
+    sink = IndexSink("csv", {"path": f"{scratch}/index", "sep": "|"})
+    sink(spark.createDataFrame([("a", 1)], "tag string, count bigint"), 0)
+    assert [r.value for r in spark.read.text(f"{scratch}/index").collect()] == ["a|1"]
+
+
+def test_state_outlasts_the_application(spark, tables_dir):
+    path = common.topic_model_path(spark, tables_dir)
+    assert spark.sparkContext.applicationId not in path
+    assert path.startswith(spark.sparkContext.getConf().get("spark.checkpoint.dir"))
