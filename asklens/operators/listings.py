@@ -62,3 +62,21 @@ def archived_urls(records: DataFrame, archive_urls: DataFrame) -> DataFrame:
     """
     urls = records.select("url").where(F.col("url").isNotNull()).distinct()
     return archive_urls.distinct().join(urls, "url", "left_semi")
+
+
+def sighting_changes(sightings: DataFrame) -> DataFrame:
+    """Compare each sighting of a URL with the one just before it.
+
+    ``sightings`` has ``(url, fetched_ts, page_id, position, question, tags, run_id)``.  Adds ``first``
+    (no earlier sighting) and ``edited`` (question or tags differ from the earlier one).  Neighbours
+    meet by their number in one global order, so a question pinned to every page is spread over tasks.
+    """
+    order = [F.col("url").asc(), F.col("fetched_ts").asc_nulls_last(), F.col("page_id").asc(),
+             F.col("position").asc()]
+    placed = global_index(sightings.where(F.col("url").isNotNull()), order, "_at")
+    earlier = placed.select((F.col("_at") + 1).alias("_at"), F.col("url").alias("_url"),
+                            F.struct("question", "tags").alias("_earlier"))
+    both = placed.join(earlier, "_at", "left")
+    again = F.col("_url").eqNullSafe(F.col("url"))
+    return both.select("url", "run_id", (~again).alias("first"),
+                       (again & (F.col("_earlier") != F.struct("question", "tags"))).alias("edited"))

@@ -18,7 +18,7 @@ from asklens.operators import words
 from asklens.operators.words import count_by, rank_by_count, tag_occurrences, top_per_group
 from asklens.plans import common, jobs
 from asklens.session import run_folder, state_folder, table_path
-from asklens.sinks import publish, topic_messages
+from asklens.sinks import publish, snapshot_overwrite, topic_messages
 from asklens.sources.archive import read_archive
 from asklens.sources.catalog import read_stop_words
 
@@ -270,12 +270,18 @@ def approx_question_length_quantiles(spark: SparkSession, tables_dir: str) -> Da
 
 def replay_archive_to_topics(spark: SparkSession, tables_dir: str,
                              topics: tuple[str, ...] = ("qa.live", "qa.raw")) -> DataFrame:
-    """Publish every non-null archive row to each listed topic; returns what was sent."""
+    """Publish every non-null archive row to each listed topic; returns what was sent.
+
+    The rows sent per topic are stored beside the messages.
+    """
     raw = read_archive(spark, _archive(tables_dir)).where(F.col("json_str").isNotNull())
     messages = topic_messages(raw, list(topics), value="json_str")
     target = run_folder(spark, "replay")
-    publish(messages, target)
-    return spark.read.schema("value binary, topic string").parquet(target).select("topic", "value")
+    publish(messages, f"{target}/messages")
+    sent = spark.read.schema("value binary, topic string").parquet(f"{target}/messages").select(
+        "topic", "value")
+    snapshot_overwrite(replay_report(sent), f"{target}/report")
+    return sent
 
 
 def replay_report(messages: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from asklens.sources.catalog import StopList, load_stop_list, read_label_catalog
 ARCHIVE = "question_archive"
 FEED = "feed_messages"
 PAGES = "listing_pages"
+FETCHES = "page_fetches"
 STOP_WORDS = "stop_words"
 LABELS = "label_catalog"
 

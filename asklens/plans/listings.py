@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,3 +102,29 @@ def listing_archive_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     joined = _pages(spark, tables_dir).select("page_id", "url").join(per_page, "page_id", "left")
     return joined.fillna(0, ["accepted", "archived"]).select(
         "page_id", "url", "accepted", "archived", (F.col("accepted") - F.col("archived")).alias("added"))
+
+
+def crawl_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per crawler run: what it fetched, what was accepted, and which questions were new or edited.
+
+    Stored pages that no run claims form one last row without a run.
+    """
+    fetches = spark.read.schema("page_id bigint, run_id bigint, fetched_ts timestamp").parquet(
+        table_path(tables_dir, common.FETCHES))
+    counts = {
+        "fetches": fetches.select("run_id", "fetched_ts", F.lit(1).alias("fetches")),
+        "pages": listing_page_yield(spark, tables_dir).join(fetches, "page_id", "left").select(
+            "run_id", F.lit(1).alias("pages"), "accepted", "rejected"),
+    }
+    recs = lst.accepted(_fields(spark, tables_dir)).join(fetches, "page_id", "left")
+    seen = lst.sighting_changes(recs)
+    archived = common.records(spark, tables_dir).select("url").where(F.col("url").isNotNull()).distinct()
+    counts["new"] = seen.where("first").join(archived, "url", "left_anti").select(
+        "run_id", F.lit(1).alias("new_questions"))
+    counts["edited"] = seen.where("edited").select("run_id", "url").distinct().select(
+        "run_id", F.lit(1).alias("edited_questions"))
+    parts = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), counts.values())
+    totals = [F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in (
+        "fetches", "pages", "accepted", "rejected", "new_questions", "edited_questions")]
+    return parts.groupBy("run_id").agg(F.min("fetched_ts").alias("started"), *totals).orderBy(
+        F.col("started").asc_nulls_last(), F.col("run_id").asc_nulls_last())

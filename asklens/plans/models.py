@@ -12,7 +12,9 @@ from asklens.functions.text import split_words
 from asklens.operators import tfidf, topics
 from asklens.operators.words import count_by, tag_occurrences, top_per_group
 from asklens.plans import common, jobs
-from asklens.session import state_folder, table_path
+from asklens.session import path_exists, state_folder, table_path
+from asklens.sinks import snapshot_overwrite
+from asklens.sources.feed import ARCHIVE_TOPIC, feed_records, read_feed
 
 
 # DuckDB SQL over the label_catalog table stating exactly what
@@ -158,3 +160,28 @@ def kmeans_k_sweep(spark: SparkSession, tables_dir: str, ks: range = range(2, 21
     finally:
         featurised.unpersist()
     return spark.createDataFrame(out, "k int, rows bigint, loss double")
+
+
+def cluster_assignment_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Questions whose topic changes if the served model gives way to a retrained one.
+
+    The retrained model also learns from the archive topic's messages.  It is fitted once and saved
+    beside the served model, which stays as it is.  The share of rows that change is stored there too.
+    """
+    archive = table_path(tables_dir, common.ARCHIVE)
+    served = common.topic_model(spark, tables_dir)
+    base = state_folder(spark, "topic-model-retrained", archive, per_version=True)
+    if not path_exists(spark, f"{base}/scored/_SUCCESS"):  # written after the whole model
+        recent = feed_records(read_feed(spark, table_path(tables_dir, common.FEED)).where(
+            F.col("topic") == ARCHIVE_TOPIC)).select("question")
+        rows = common.records(spark, tables_dir).select("question").unionByName(recent)
+        topics.fit_topic_model(topics.training_rows(rows)).write().overwrite().save(f"{base}/model")
+    retrained = PipelineModel.load(f"{base}/model")
+    snapshot_overwrite(topics.scored_by_both(common.records(spark, tables_dir), served, retrained),
+                       f"{base}/scored")
+    scored = spark.read.parquet(f"{base}/scored")
+    changed = topics.changed_assignments(scored, topics.K)
+    share = changed.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("changed")).join(
+        scored.agg(F.sum("rows").alias("rows")))
+    snapshot_overwrite(share.withColumn("share", F.col("changed") / F.col("rows")), f"{base}/share")
+    return changed

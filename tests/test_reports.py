@@ -157,3 +157,76 @@ def test_refresh_reads_json_lines_and_an_empty_archive(spark, scratch):
     assert lines == refresh("table", "parquet")
     assert lines["records"] == (8, 7) and lines["word_counts"] == (5, 17)
     assert set(refresh("empty", "parquet").values()) == {(0, 0.0)}
+
+
+def test_sightings_are_compared_with_the_one_before(spark):
+    from datetime import datetime
+
+    from asklens.operators.listings import sighting_changes
+
+    at = [datetime(2024, 1, d) for d in (1, 2, 3)]
+    # Made-up sightings, out of order; the page without a fetch time comes last.
+    rows = [("a", at[1], 5, 0, "q2", ["x"], 2), ("a", at[0], 9, 0, "q", ["x"], 1), ("a", at[0], 9, 1, "q", ["x"], 1),
+            ("a", None, 1, 0, "q2", None, None), ("b", at[2], 7, 0, None, None, 3), ("b", at[2], 7, 2, None, None, 3),
+            (None, at[0], 9, 3, "q", [], 1)]
+    seen = sighting_changes(spark.createDataFrame(
+        rows, "url string, fetched_ts timestamp, page_id long, position int, question string, tags array<string>, run_id long"))
+    got = Counter((r.url, r.run_id, r.first, r.edited) for r in seen.collect())
+    assert got == Counter([("a", 1, True, False), ("a", 1, False, False), ("a", 2, False, True),
+                           ("a", None, False, True), ("b", 3, True, False), ("b", 3, False, False)])
+
+
+def test_crawl_run_report_adds_up(spark, tables_dir):
+    rows = listings.crawl_run_report(spark, tables_dir).collect()
+    pages = listings.listing_page_yield(spark, tables_dir).collect()
+    fetches = pd.read_parquet(os.path.join(tables_dir, "page_fetches.parquet"))
+    run_of = dict(zip(fetches.page_id, fetches.run_id))
+    want = defaultdict(lambda: [0, 0, 0, 0])
+    for run in fetches.run_id:
+        want[run][0] += 1
+    for p in pages:
+        for i, n in enumerate((1, p.accepted, p.rejected), 1):
+            want[run_of.get(p.page_id)][i] += n
+    assert {r.run_id: [r.fetches, r.pages, r.accepted, r.rejected] for r in rows} == want
+    assert sum(r.new_questions for r in rows) == listings.new_listing_questions(spark, tables_dir).count()
+
+
+def test_feed_updates_are_merged_once_into_the_stored_index(spark, tables_dir):
+    first = {r.url: r for r in feed.merge_feed_into_calendar_index(spark, tables_dir).collect()}
+    assert {r.url: r for r in feed.merge_feed_into_calendar_index(spark, tables_dir).collect()} == first
+    want = {r.url: (r.question, r.tags, r.created_date, "archive")
+            for r in archive.question_calendar_index(spark, tables_dir).collect()}
+    messages = feed.parse_feed_messages(spark, tables_dir).where("topic = 'qa.raw' and url is not null").collect()
+    for r in sorted(messages, key=lambda r: (r.msg_ts, r.part_no, r.msg_offset)):
+        want[r.url] = (r.question, r.tags, r.created_date, "feed")
+    assert {u: (r.question, r.tags, r.created_date, r.source) for u, r in first.items()} == want
+
+
+def test_an_older_batch_never_replaces_a_newer_row(spark, tables_dir):
+    messages = feed.parse_feed_messages(spark, tables_dir).where("url is not null")
+    half = messages.select(feed.F.percentile_approx(feed.F.unix_micros("msg_ts"), 0.5)).first()[0]
+    early = messages.where(feed.F.unix_micros("msg_ts") <= half)
+    late = messages.where(feed.F.unix_micros("msg_ts") > half)
+    empty = feed.merge_calendar_updates(messages.limit(0).withColumn("source", feed.F.lit("archive")), messages.limit(0))
+
+    def merged(*batches):
+        index = empty
+        for batch in batches:
+            index = feed.merge_calendar_updates(index, batch)
+        return {r.url: r for r in index.collect()}
+
+    assert merged(late, early) == merged(early, late) == merged(messages)
+
+
+def test_retrained_clusters_are_matched_before_comparing(spark, tables_dir):
+    from asklens.operators import topics
+    from asklens.plans import common, models
+
+    assert topics.match_clusters({(0, 1): 5, (1, 1): 6, (1, 0): 3, (2, 2): 1}, 3) == {1: 0, 0: 1, 2: 2}
+    served = common.topic_model(spark, tables_dir)
+    same = topics.scored_by_both(common.records(spark, tables_dir), served, served)
+    turned = same.withColumn("new_prediction", (topics.F.col("new_prediction") + 3) % topics.K)
+    assert topics.changed_assignments(turned, topics.K).count() == 0
+    rows = models.cluster_assignment_stability(spark, tables_dir).collect()
+    assert all(r.matched_prediction != r.served_prediction for r in rows)
+    assert len({r.question for r in rows}) == len(rows)
