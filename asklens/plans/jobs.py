@@ -131,11 +131,12 @@ def label_topics_job(spark: SparkSession, archive_path: str, model_path: str,
     return spark.read.parquet(target) if fmt == "parquet" else out
 
 
-def unparsable_job(spark: SparkSession, archive_path: str, target: str) -> DataFrame:
+def unparsable_job(spark: SparkSession, archive_path: str, target: str,
+                   archive_format: str = "parquet") -> DataFrame:
     """Quarantine archive rows that are not one JSON object."""
     from asklens.sources.archive import read_archive
 
-    bad = rec_ops.unparsable_rows(read_archive(spark, archive_path))
+    bad = rec_ops.unparsable_rows(read_archive(spark, archive_path, archive_format))
     snapshot_overwrite(bad, target)
     return spark.read.parquet(target)
 

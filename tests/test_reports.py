@@ -230,3 +230,14 @@ def test_retrained_clusters_are_matched_before_comparing(spark, tables_dir):
     rows = models.cluster_assignment_stability(spark, tables_dir).collect()
     assert all(r.matched_prediction != r.served_prediction for r in rows)
     assert len({r.question for r in rows}) == len(rows)
+
+
+def test_typed_records_are_read_without_parsing(spark, tables_dir, scratch):
+    from asklens.operators.words import tag_counts
+    from asklens.plans.jobs import store_records_job
+    from asklens.sources.archive import archive_records
+
+    store_records_job(spark, os.path.join(tables_dir, "question_archive.parquet"), f"{scratch}/records")
+    counts = tag_counts(archive_records(spark, f"{scratch}/records", "records"))
+    plan = counts._jdf.queryExecution().toString()
+    assert "parse_json" not in plan and "ReadSchema: struct<tags:array<string>>" in plan
