@@ -32,6 +32,8 @@ SMOOTHING = 0.1
 #: Probability of a letter that the vocabulary lacks, the same in all languages.
 UNKNOWN_LETTER = 1e-7
 HASH_STEP = np.uint64(0x9E3779B97F4A7C15)
+#: Bits of a piece's hash that select its slot in the table of pieces.
+SLOT_BITS = 18
 #: Word scores that a task keeps.
 KNOWN_WORDS = 400_000
 #: Characters of text whose words are scored together.
@@ -46,6 +48,10 @@ def words_of(text: str | None) -> list[str]:
     return words
 
 
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    return (hashes * HASH_STEP >> np.uint64(64 - SLOT_BITS)).view(np.int64)
+
+
 def _letters(words: list[str]) -> np.ndarray:
     """Code points of words of equal length, a row for each word."""
     return np.array(words).view(np.uint32).reshape(len(words), -1).astype(np.uint64)
@@ -57,8 +63,8 @@ class PieceModel:
     def __init__(self, languages: list[str], pieces: list[str], counts: np.ndarray):
         self.languages = languages
         share = (counts + SMOOTHING) / (counts + SMOOTHING).sum(axis=0)
-        # For each length, the sorted hashes of its pieces and their probabilities.
-        self.pieces: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        # For each length, the slots that its pieces take, their sorted hashes and probabilities.
+        self.pieces: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
         by_length: dict[int, list[int]] = {}
         for i, piece in enumerate(pieces):
             by_length.setdefault(len(piece), []).append(i)
@@ -67,7 +73,9 @@ class PieceModel:
             for letter in _letters([pieces[i] for i in at]).T:
                 hashes = hashes * HASH_STEP + letter
             order = hashes.argsort()
-            self.pieces[n] = hashes[order], share[np.array(at)[order]]
+            taken = np.zeros(1 << SLOT_BITS, dtype=bool)
+            taken[_slots(hashes)] = True
+            self.pieces[n] = taken, hashes[order], share[np.array(at)[order]]
 
     def word_scores(self, words: list[str]) -> np.ndarray:
         """Log probability of each word in each language: the forward algorithm, by length."""
@@ -84,13 +92,17 @@ class PieceModel:
                 part = np.zeros(len(at), dtype=np.uint64)
                 for end in range(start + 1, min(n, start + max(self.pieces)) + 1):
                     part = part * HASH_STEP + letters[:, end - 1]
-                    hashes, share = self.pieces.get(end - start, (part[:0], None))
-                    if len(hashes):
-                        found = np.minimum(np.searchsorted(hashes, part), len(hashes) - 1)
-                        hit = np.flatnonzero(hashes[found] == part)
-                        ahead[end, hit] += ahead[start, hit] * share[found[hit]]
+                    hit = np.empty(0, dtype=np.int64)
+                    if end - start in self.pieces:
+                        taken, hashes, share = self.pieces[end - start]
+                        hit = np.flatnonzero(taken[_slots(part)])
+                        found = np.minimum(np.searchsorted(hashes, part[hit]), len(hashes) - 1)
+                        exact = hashes[found] == part[hit]
+                        hit, found = hit[exact], found[exact]
+                        ahead[end, hit] += ahead[start, hit] * share[found]
                     if end == start + 1:
-                        new = ~np.isin(part, hashes)
+                        new = np.ones(len(at), dtype=bool)
+                        new[hit] = False
                         ahead[end, new] += ahead[start, new] * UNKNOWN_LETTER
             out[at] = np.log(ahead[n])
         return out
@@ -112,7 +124,8 @@ class PieceModel:
                 best.append(UNKNOWN)
                 sure.append(0.0)
                 continue
-            total = scores[0][list(map(known.__getitem__, ws))].sum(axis=0)
+            rows = np.fromiter(map(known.__getitem__, ws), np.int64, len(ws))
+            total = np.einsum("wl->l", scores[0].take(rows, axis=0))
             share = np.exp(total - total.max())
             best.append(self.languages[int(share.argmax())])
             sure.append(float(share.max() / share.sum()))
