@@ -76,20 +76,16 @@ def distinct_tags(records: DataFrame, keep: tuple[str, ...] = ()) -> Column:
 def tag_pairs(records: DataFrame) -> DataFrame:
     """Records per unordered pair of different normalised tags.
 
-    Pairs are formed inside each record only (a record carries a handful of
-    tags), then counted with partial aggregation; no join pairs records.
+    Pairs are formed inside each record only, one tag at a time, so that even
+    a record with thousands of tags never holds all its pairs at once.  They
+    are counted with partial aggregation; no join pairs records.
     """
     tags = F.array_sort(F.filter(F.transform("tags", normalize_tag),
                                  lambda t: t.isNotNull() & (t != "")))
-    staged = records.select(F.array_distinct(tags).alias("_t"))
-    staged = staged.where(F.size("_t") >= 2)
-    pairs = staged.select(F.explode(F.flatten(F.transform(
-        F.sequence(F.lit(0), F.size("_t") - 2),
-        lambda i: F.transform(F.slice("_t", i + 2, F.size("_t")),
-                              lambda b: F.struct(F.element_at("_t", i + 1).alias("tag_a"),
-                                                 b.alias("tag_b")))))).alias("_p"))
-    return (pairs.groupBy(F.col("_p.tag_a").alias("tag_a"), F.col("_p.tag_b").alias("tag_b"))
-            .agg(F.count(F.lit(1)).alias("records")))
+    firsts = (records.select(F.array_distinct(tags).alias("_t"))
+              .select("_t", F.posexplode("_t").alias("_at", "tag_a")))
+    pairs = firsts.select("tag_a", F.explode(F.slice("_t", F.col("_at") + 2, F.size("_t"))).alias("tag_b"))
+    return pairs.groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("records"))
 
 
 def top_per_group(counts: DataFrame, group: str | list[str], n: int = 10,
