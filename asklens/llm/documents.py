@@ -136,7 +136,8 @@ def document_classes(docs: DataFrame) -> DataFrame:
     candidates = rows.filter(likely_in(wanted)(F.array("key")))
     wanted = firsts.join(wanted, "key").select(F.col("key").alias("_key"), "first")
     texts = candidates.join(wanted, (F.col("key") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("first.doc_id")))
-    classes = connected_components(similar_links(pairs, texts.select("key", "text"), shingle, SIMILARITY))
+    texts = texts.select("key", "text").checkpoint()
+    classes = connected_components(similar_links(pairs, texts, shingle, SIMILARITY))
     classes = firsts.join(classes, F.col("key") == F.col("node"), "left").select(
         "key", "first", F.coalesce("component", "key").alias("component"))
     least = classes.groupBy(F.col("component").alias("_component")).agg(F.min("first").alias("least"))

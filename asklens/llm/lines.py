@@ -1,7 +1,7 @@
 """Find lines that repeat across documents, word for word or nearly, and keep one of each.
 
-Lines get a MinHash signature over character shingles.  Lines that share a band of it are
-compared exactly, and similar lines form components.
+Lines get a MinHash signature over character shingles, and short lines a second one over shorter
+shingles.  Lines that share a band of either are compared exactly, and similar lines form components.
 """
 
 from __future__ import annotations
@@ -17,57 +17,86 @@ from asklens.llm.linking import followers, likely_in, similar_links
 from asklens.llm.shingles import blocks, char_shingles, mix
 from asklens.session import table_path
 
-SHINGLE_CHARS = 8
 WHITE_SPACE = " \t\r\f\v"
 #: Jaccard similarity of the character shingles from which on two lines are the same.
 SIMILARITY = 0.8
-#: At similarity 0.8, a pair shares one of 8 bands of 3 values with probability 0.997.
-BANDS, BAND_VALUES = 8, 3
 
-_random = np.random.default_rng(20)
-_FACTORS = _random.integers(0, 2 ** 31, BANDS * BAND_VALUES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-_BAND_FACTORS = _random.integers(0, 2 ** 62, BAND_VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
+class Signature:
+    """MinHash over shingles of ``chars`` characters, in ``bands`` of ``values`` numbers each."""
 
-def line_bands(texts: list[str]) -> np.ndarray:
-    """``BANDS`` hashes for each text, of three MinHash values each."""
-    out = np.empty((len(texts), BANDS), dtype=np.int64)
-    for part in blocks(texts, 60_000):  # small enough for the processor's cache
-        values, starts = char_shingles(texts[part], SHINGLE_CHARS)
-        values = (values >> np.uint64(32)).astype(np.uint32)
-        least = [np.minimum.reduceat(values * f, starts).astype(np.uint64) for f in _FACTORS]
-        for b in range(BANDS):
-            rows = least[b * BAND_VALUES:(b + 1) * BAND_VALUES]
-            out[part, b] = mix(sum(f * r for f, r in zip(_BAND_FACTORS, rows)) + np.uint64(b)).view(np.int64)
-    return out
+    def __init__(self, chars: int, bands: int, values: int, seed: int):
+        random = np.random.default_rng(seed)
+        self.chars, self.bands, self.values = chars, bands, values
+        self.factors = random.integers(0, 2 ** 31, bands * values, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+        self.band_factors = random.integers(0, 2 ** 62, values, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+    def of(self, texts: list[str]) -> np.ndarray:
+        """``bands`` hashes for each text."""
+        out = np.empty((len(texts), self.bands), dtype=np.int64)
+        for part in blocks(texts, 60_000):  # small enough for the processor's cache
+            values, starts = char_shingles(texts[part], self.chars)
+            values = (values >> np.uint64(32)).astype(np.uint32)
+            least = [np.minimum.reduceat(values * f, starts).astype(np.uint64) for f in self.factors]
+            for b in range(self.bands):
+                rows = least[b * self.values:(b + 1) * self.values]
+                out[part, b] = mix(sum(f * r for f, r in zip(self.band_factors, rows)) + np.uint64(b)).view(np.int64)
+        return out
+
+
+#: At similarity 0.8, a pair shares a band with probability 0.997.
+LONG = Signature(chars=8, bands=8, values=3, seed=20)
+#: One changed character takes eight long shingles, too many for a line under 79 characters, and a
+#: changed word more.  Lines of up to ``SHORT_CHARS`` are therefore compared by shingles of
+#: ``SHORT_SHINGLE`` characters too.  Those are common to many lines that aren't similar, so the
+#: bands hold longer ones: of pairs with scattered edits and just enough similarity, 0.997 share one.
+SHORT_CHARS, SHORT_SHINGLE = 160, 4
+SHORT = Signature(chars=6, bands=12, values=3, seed=21)
 
 
 def line_sets(texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
     """The distinct character shingles of each text, all of weight 1."""
-    values, starts = char_shingles(texts, SHINGLE_CHARS)
+    values, starts = char_shingles(texts, LONG.chars)
     sets = [np.unique(v) for v in np.split(values, starts[1:])]
     return sets, [np.ones(len(s)) for s in sets]
 
 
-@F.arrow_udf(ArrayType(LongType()))
-def _bands(texts: pa.Array) -> pa.Array:
-    """The bands of each line; none for one that repeats an earlier line of its batch."""
+def short_line_sets(texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """The short character shingles of each text, weighted by how often they come."""
+    values, starts = char_shingles(texts, SHORT_SHINGLE)
+    sets = [np.unique(v, return_counts=True) for v in np.split(values, starts[1:])]
+    return [s for s, _ in sets], [n.astype(float) for _, n in sets]
+
+
+def _signed(texts: pa.Array, signature: Signature, most_chars: float) -> pa.Array:
+    """The bands of each line; none for a longer one or one that repeats an earlier line of its batch."""
     lines = texts.to_pylist()
     first: dict[str, int] = {}
     for i, line in enumerate(lines):
-        first.setdefault(line, i)
+        if len(line) <= most_chars:
+            first.setdefault(line, i)
     sizes = np.zeros(len(lines) + 1, dtype=np.int32)
-    sizes[[i + 1 for i in first.values()]] = BANDS
-    bands = line_bands(list(first)).ravel()
+    sizes[[i + 1 for i in first.values()]] = signature.bands
+    bands = signature.of(list(first)).ravel()
     return pa.ListArray.from_arrays(pa.array(np.cumsum(sizes, dtype=np.int32)), pa.array(bands))
 
 
+@F.arrow_udf(ArrayType(LongType()))
+def _bands(texts: pa.Array) -> pa.Array:
+    return _signed(texts, LONG, float("inf"))
+
+
+@F.arrow_udf(ArrayType(LongType()))
+def _short_bands(texts: pa.Array) -> pa.Array:
+    return _signed(texts, SHORT, SHORT_CHARS)
+
+
 def line_classes(docs: DataFrame) -> DataFrame:
     """``doc_id, line_no, doc_key, kept_doc_id, kept_line_no, kept`` for every line with text.
 
     Lines are compared without white space around them; ones that hold nothing else are no lines.
     The first of a class stays, by document id, line number and the hash ``doc_key`` of the whole
-    text; a null id comes first.  Lines under eight characters match only word for word.  Rows
+    text; a null id comes first.  Lines under four characters match only word for word.  Rows
     that repeat both id and text count as one document, so they keep and lose the same lines.
     """
     # The hash comes first: computed with the lines, it would take each line's whole document along.
@@ -76,19 +105,24 @@ def line_classes(docs: DataFrame) -> DataFrame:
              .select("doc_id", "doc_key", F.col("pos").alias("line_no"),
                      F.btrim("col", F.lit(WHITE_SPACE)).alias("text"))
              .filter("text != ''").withColumn("key", F.xxhash64("text")))
-    signed = lines.select("key", "doc_id", "line_no", "doc_key", _bands("text").alias("bands")).checkpoint()
-    places = signed.drop("bands")
+    signed = lines.select("key", "doc_id", "line_no", "doc_key", _bands("text").alias("bands"),
+                          _short_bands("text").alias("short_bands")).checkpoint()
+    places = signed.drop("bands", "short_bands")
     place = F.struct("doc_id", "line_no", "doc_key")
     firsts = places.groupBy("key").agg(F.min(place).alias("first")).checkpoint()
 
     pairs = followers(signed).checkpoint()
-    wanted = pairs.select("key").union(pairs.select("leader")).distinct()
+    short_pairs = followers(signed.select("key", F.col("short_bands").alias("bands"))).checkpoint()
+    both = pairs.union(short_pairs)
+    wanted = both.select("key").union(both.select("leader")).distinct()
     candidates = lines.filter(likely_in(wanted)(F.array("key")))
     wanted = firsts.join(wanted, "key").select(F.col("key").alias("_key"), "first")
     texts = candidates.join(wanted, (F.col("key") == F.col("_key")) & (F.col("line_no") == F.col("first.line_no"))
                        & (F.col("doc_key") == F.col("first.doc_key"))
-                       & F.col("doc_id").eqNullSafe(F.col("first.doc_id"))).select("key", "text")
-    classes = connected_components(similar_links(pairs, texts, line_sets, SIMILARITY))
+                       & F.col("doc_id").eqNullSafe(F.col("first.doc_id"))).select("key", "text").checkpoint()
+    links = similar_links(pairs, texts, line_sets, SIMILARITY).union(
+        similar_links(short_pairs, texts, short_line_sets, SIMILARITY))
+    classes = connected_components(links)
     kept = (classes.join(firsts, F.col("node") == F.col("key")).groupBy(F.col("component").alias("_component"))
             .agg(F.min("first").alias("_kept")))
     kept = classes.join(kept, F.col("component") == F.col("_component")).select("node", "_kept")

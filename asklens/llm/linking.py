@@ -145,9 +145,9 @@ def similar_links(pairs: DataFrame, texts: DataFrame, shingle: Shingler, thresho
                   part_rows: int = PART_ROWS) -> DataFrame:
     """``(a, b)`` for pairs of similar keys that connect all that are similar within a group.
 
-    ``pairs`` comes from ``followers``; ``texts`` has one ``text`` for each ``key``.
+    ``pairs`` comes from ``followers``; ``texts`` has one ``text`` for each ``key`` and is read
+    twice, so it should be stored.
     """
-    texts = texts.checkpoint()
     sizes = pairs.groupBy(F.col("leader").alias("_leader")).agg(
         F.ceil((F.count("*") + 1) / part_rows).cast("int").alias("parts"))
     members = pairs.join(sizes, F.col("leader") == F.col("_leader")).select(

@@ -3,7 +3,7 @@
 import math
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -128,7 +128,14 @@ def test_repeated_lines(spark):
                      for n, t in enumerate(text.split("\n")) if t.strip()})
     texts = list(dict.fromkeys(t for *_, t in places))
     grams = {t: {t[i:i + 8] for i in range(max(1, len(t) - 7))} for t in texts}
-    label = components(texts, lambda a, b: len(grams[a] & grams[b]) >= 0.8 * len(grams[a] | grams[b]))
+    short = {t: Counter(t[i:i + 4] for i in range(max(1, len(t) - 3))) for t in texts if len(t) <= 160}
+
+    def similar(a, b):
+        if len(grams[a] & grams[b]) >= 0.8 * len(grams[a] | grams[b]):
+            return True
+        return a in short and b in short and (short[a] & short[b]).total() >= 0.8 * (short[a] | short[b]).total()
+
+    label = components(texts, similar)
     first = {}
     for i, n, t in places:
         first.setdefault(label[texts.index(t)], (i, n))
@@ -152,6 +159,18 @@ def test_repeated_lines(spark):
     assert lines.without_repeated_lines(df.limit(0)).count() == 0
 
 
+def test_short_lines_with_one_edit_are_repeats(spark):
+    """Made-up lines of 40 to 80 characters, each with a copy that differs in one character inside."""
+    r = random.Random(12)
+    base = [" ".join(words(r, 30))[:40 + i % 41].strip().ljust(40, "k") for i in range(120)]
+    copies = [x[:len(x) // 2] + "7" + x[len(x) // 2 + 1:] for x in base]
+    df = spark.createDataFrame([(1, "\n".join(base)), (2, "\n".join(copies))], "doc_id long, text string")
+    got = {(g.doc_id, g.line_no): (g.kept_doc_id, g.kept_line_no) for g in lines.line_classes(df).collect()}
+    assert all(got[1, i] == (1, i) for i in range(120))
+    assert sum(got[2, i] == (1, i) for i in range(120)) >= 118
+    assert [r.doc_id for r in lines.without_repeated_lines(df.filter("doc_id = 1")).collect()] == [1]
+
+
 def test_draws_agree_as_often_as_sets_are_similar():
     r = np.random.default_rng(3)
     keys = r.integers(0, 2 ** 63, 300).astype(np.uint64)
