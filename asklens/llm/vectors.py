@@ -27,9 +27,10 @@ SAMPLE_VECTORS = 16_384
 LIST_VECTORS, MOST_LISTS = 256, 4096
 #: Dimensions of a subspace and codewords in each.
 SUBSPACE, CODEWORDS = 8, 256
-#: A similar vector differs in a random direction.  Lists are probed up to so many standard
-#: deviations of that difference beyond their boundary.
-PROBE_DEVIATIONS = 2.5
+#: Lists are probed up to so many standard deviations of a similar vector's difference beyond their
+#: boundary.  The difference is taken to vary as vectors vary within a list, and no less than evenly
+#: in all directions.
+PROBE_DEVIATIONS = 3.0
 #: Vectors of a list, and queries to it, that a task compares at once.
 PART_VECTORS = 2048
 
@@ -59,7 +60,11 @@ class ResidualIndex:
         self.cuts = list(range(0, sample.shape[1], SUBSPACE)) + [sample.shape[1]]
         self.words = [_centroids(residuals[:, a:b], CODEWORDS) for a, b in zip(self.cuts, self.cuts[1:])]
         self.radius = np.sqrt(2 - 2 * cosine)
-        self.margin = min(1.0, PROBE_DEVIATIONS / np.sqrt(sample.shape[1])) * self.radius
+        # Distances between centroids turned this way, over their plain distances, give the share of
+        # the variance within lists that lies along the line between them.
+        values, axes = np.linalg.eigh(residuals.T @ residuals)
+        values = np.maximum(values, 0)
+        self.turned = self.lists @ (axes * np.sqrt(values / max(values.sum(), 1e-300)))
 
     def place(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
         """List, codes and coding error of unit vectors, and the lists that each must probe."""
@@ -71,8 +76,10 @@ class ResidualIndex:
             codes[:, m] = _distances(left[:, a:b], self.words[m]).argmin(axis=1)
             left[:, a:b] -= self.words[m][codes[:, m]]
         # Distance of a vector from the plane between its own centroid and each other one.
-        between = np.sqrt(_distances(self.lists, self.lists))[own]
-        reach = (far - far[np.arange(len(points)), own][:, None]) <= 2 * self.margin * between
+        between = np.sqrt(_distances(self.lists[own], self.lists))
+        spread = np.maximum(np.sqrt(_distances(self.turned[own], self.turned)), between / np.sqrt(points.shape[1]))
+        margin = np.minimum(between, PROBE_DEVIATIONS * spread) * self.radius
+        reach = (far - far[np.arange(len(points)), own][:, None]) <= 2 * margin
         reach[np.arange(len(points)), own] = True
         return own, codes, np.sqrt((left * left).sum(axis=1)), [np.flatnonzero(r) for r in reach]
 
@@ -130,7 +137,7 @@ def vector_classes(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     placed = distinct.mapInPandas(place, "node long, copies long, vector array<double>, list int, codes binary, "
                                          "error double, probes array<int>").checkpoint()
     # Lists and their queries are cut into parts by hash, and every part meets every other.
-    probing = placed.select("node", "vector", F.explode("probes").alias("list"))
+    probing = placed.select("node", "copies", "vector", F.col("list").alias("home"), F.explode("probes").alias("list"))
 
     def parts(table: DataFrame, name: str) -> DataFrame:
         return table.groupBy(F.col("list").alias(f"_{name}")).agg(
@@ -152,6 +159,15 @@ def vector_classes(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
             copies, node = stored["copies"].to_numpy(), stored["node"].to_numpy()
             names = pd.factorize(np.concatenate([node, asking["node"].to_numpy()]))[0]
             tree = np.arange(names.max() + 1)
+            # A link counts at both ends: for a stored vector that doesn't probe the other's list, here.
+            homes, home = np.unique(asking["home"], return_inverse=True)
+            probed = np.concatenate(stored["probes"].to_numpy())
+            prober = np.repeat(np.arange(len(stored)), stored["probes"].map(len))
+            unasked = np.ones((len(homes), len(stored)), dtype=bool)
+            at = np.minimum(np.searchsorted(homes, probed), len(homes) - 1)
+            known = homes[at] == probed
+            unasked[at[known], prober[known]] = False
+            asking_copies, missed = asking["copies"].to_numpy(), np.zeros(len(stored), dtype=np.int64)
             for start in range(0, len(queries), 256):
                 block = slice(start, start + 256)
                 near = index.value.candidates(queries[block], stored["list"].iloc[0], codes,
@@ -162,6 +178,7 @@ def vector_classes(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
                     at = at[(points[at] @ queries[start + q] >= cosine) & (node[at] != own)]
                     if not len(at):
                         continue
+                    missed[at] += unasked[home[start + q], at] * asking_copies[start + q]
                     # One link to each tree it doesn't belong to yet is enough for the components.
                     mine = tree[names[len(node) + start + q]]
                     others, first = np.unique(tree[names[at]], return_index=True)
@@ -169,10 +186,11 @@ def vector_classes(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
                     tree[np.isin(tree, others)] = mine
                     out.append((own, None, copies[at].sum()))
                     out += [(own, other, 0) for other in joins]
+            out += [(node[i], None, missed[i]) for i in np.flatnonzero(missed)]
         return whole_numbers(out, ["a", "b", "n"])
 
     keys = ["list", "stored_part", "asking_part"]
-    stored = dealt(placed.drop("probes"), "stored", "asking", "stored")
+    stored = dealt(placed, "stored", "asking", "stored")
     asking = dealt(probing, "asking", "stored", "asking")
     asking = asking.toDF(*asking.columns)  # columns of its own, apart from those of ``stored``
     found = (stored.groupBy(*keys).cogroup(asking.groupBy(*keys))

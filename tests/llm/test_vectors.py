@@ -53,6 +53,20 @@ def test_classes_of_odd_rows(spark):
     assert np.mean(same) > 0.98
 
 
+def test_uneven_directions_in_hundreds_of_lists(spark, monkeypatch):
+    """Made-up vectors that vary in few directions, each with a near copy; links count at both ends."""
+    monkeypatch.setattr(vectors, "LIST_VECTORS", 16)
+    r = np.random.default_rng(5)
+    spread = 1 / np.arange(1, 65)
+    base = r.normal(size=(2000, 64)) * spread
+    points = np.vstack([base, base + r.normal(size=base.shape) * spread * 0.2])
+    df = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    got = vectors.vector_classes(df).toPandas().sort_values("vec_id")
+    links, component = plain_links(list(range(len(points))), points)
+    assert (got.n_links.to_numpy() == links).mean() > 0.999
+    assert (got.component_id.to_numpy() == component).mean() > 0.999
+
+
 @pytest.mark.parametrize("scale", ["sf0.1"])
 def test_stored_vectors(spark, scale):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
