@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from asklens.operators import topics
 from asklens.session import path_exists, state_folder, table_path
@@ -54,9 +55,13 @@ def topic_model(spark: SparkSession, tables_dir: str) -> PipelineModel:
 
 
 def training_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The training rows with their predictions, as stored by the training job."""
-    path = topic_model_path(spark, tables_dir)
-    return spark.read.parquet(path.rsplit("/", 1)[0] + "/predictions")
+    """The archive's rows as they are now, with the saved model's predictions and squared errors."""
+    model = topic_model(spark, tables_dir)
+    # Spark may score a row before it drops null texts; coalesce keeps that safe.
+    rows = topics.training_rows(records(spark, tables_dir)).select(
+        F.coalesce("question", F.lit("")).alias("question"), "tags")
+    return topics.squared_errors(spark, model, topics.assign(model, rows)).select(
+        "question", "tags", topics.CLEAN_COL, "prediction", "squared_error")
 
 
 __all__ = ["records", "stop_list", "labels", "topic_model", "topic_model_path", "topics"]

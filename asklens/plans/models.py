@@ -95,8 +95,9 @@ def cluster_centers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def topic_model_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Within-cluster sum of squared errors against the saved centres, with k and rows."""
-    model_path = common.topic_model_path(spark, tables_dir)
-    return spark.read.parquet(model_path.rsplit("/", 1)[0] + "/loss")
+    target = common.topic_model_path(spark, tables_dir).rsplit("/", 1)[0] + "/loss"
+    snapshot_overwrite(topics.loss(common.training_predictions(spark, tables_dir), topics.K), target)
+    return spark.read.parquet(target)
 
 
 def question_cluster_distances(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import json
 import math
 import os
+import shutil
 from collections import Counter, defaultdict
 from datetime import timedelta, timezone
 from statistics import median
@@ -10,7 +11,7 @@ from statistics import median
 import brute
 import pandas as pd
 import pytest
-from conftest import archive_texts
+from conftest import archive_texts, tables
 
 from asklens.plans import archive, feed, listings
 
@@ -202,6 +203,29 @@ def test_feed_updates_are_merged_once_into_the_stored_index(spark, tables_dir):
     assert {u: (r.question, r.tags, r.created_date, r.source) for u, r in first.items()} == want
 
 
+def test_rows_added_to_an_archive_folder_reach_reports_and_index(spark, scratch):
+    """The added question is made up."""
+    from asklens.plans import models
+
+    source = tables("sf0.001")
+    for name in os.listdir(source):
+        if name != "question_archive.parquet":
+            os.symlink(f"{source}/{name}", f"{scratch}/{name}")
+    folder = f"{scratch}/question_archive.parquet"
+    os.mkdir(folder)
+    shutil.copyfile(f"{source}/question_archive.parquet", f"{folder}/part-0.parquet")
+    before = models.topic_model_loss(spark, scratch).first()["rows"]
+    assert feed.merge_feed_into_calendar_index(spark, scratch).where("url = 'https://new.example/1'").count() == 0
+    record = {"index_question": 1, "question": "zzznew zzznew", "url": "https://new.example/1", "tags": ["zzztag"],
+              "created_date": "15:32 | 14/06/2025"}
+    pd.DataFrame({"json_str": [json.dumps(record)]}).to_parquet(f"{folder}/part-1.parquet")
+    assert models.topic_model_loss(spark, scratch).first()["rows"] == before + 1
+    assert models.question_cluster_distances(spark, scratch).where("question = 'zzznew zzznew'").count() == 1
+    assert models.cluster_tag_profile(spark, scratch).where("tag = 'zzztag'").count() == 1
+    merged = feed.merge_feed_into_calendar_index(spark, scratch).where("url = 'https://new.example/1'").collect()
+    assert [(r.question, r.source) for r in merged] == [("zzznew zzznew", "archive")]
+
+
 def test_an_older_batch_never_replaces_a_newer_row(spark, tables_dir):
     messages = feed.parse_feed_messages(spark, tables_dir).where("url is not null")
     half = messages.select(feed.F.percentile_approx(feed.F.unix_micros("msg_ts"), 0.5)).first()[0]
