@@ -168,3 +168,18 @@ def convert_arc(spark: SparkSession, arc_path: str, warc_path: str, rank: Column
         line("Content-Length", F.octet_length("_block").cast("string")), F.lit("\r\n"))
     (records.withColumn("_block", block).select(F.concat(F.encode(head, "UTF-8"), "_block").cast("string"))
      .write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(warc_path))
+
+
+def stored_payloads(spark: SparkSession, warc_path: str, name: Column) -> DataFrame:
+    """``name, payload_bytes, payload_digest, record_type, refers_to`` for every record of a folder of WARC files.
+
+    ``name`` is an expression over the columns of ``read_warc`` that tells records apart.  Of a revisit,
+    ``refers_to`` is the name of the record that holds its payload.
+    """
+    records = read_warc(spark, warc_path, payload=False).withColumn("name", name)
+    kept = records.filter("record_type = 'response'").select(
+        F.col("record_id").alias("refers_to"), F.col("name").alias("_kept"))
+    revisits = records.filter("refers_to is not null").join(kept, "refers_to", "left")
+    columns = ["name", "payload_bytes", "payload_digest", "record_type"]
+    return revisits.select(*columns, F.col("_kept").alias("refers_to")).union(
+        records.filter("refers_to is null").select(*columns, F.lit(None).alias("refers_to")))

@@ -9,15 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from asklens.llm.linking import join_evenly
+
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Hang every larger neighbour of a node on the smallest node next to it."""
     both = links.union(links.select(F.col("low").alias("high"), F.col("high").alias("low")))
-    least = (both.groupBy(F.col("high").alias("node"))
-             .agg(F.min("low").alias("least"))
-             .select("node", F.least("node", "least").alias("least")))
-    return (links.join(least, links.low == least.node)
-            .select("high", F.col("least").alias("low")).distinct())
+    least = (both.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least"), F.count("*").alias("rows"))
+             .select("low", F.least("low", "least").alias("least"), "rows").checkpoint())
+    return join_evenly(links, least, "low", "rows").select("high", F.col("least").alias("low")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from asklens.llm.components import connected_components
-from asklens.llm.linking import followers, likely_in, similar_links
+from asklens.llm.linking import followers, join_evenly, likely_in, similar_links
 from asklens.llm.shingles import blocks, mix, word_shingles
 from asklens.session import table_path
 
@@ -31,7 +31,7 @@ BANDS, BAND_DRAWS = 10, 3
 CELLS = 1 << 18
 #: Shingles in fewer documents than this share count as this rare, so that the counts of shared
 #: cells, which are below it on average, don't matter.
-RAREST_SHARE = 0.01
+RAREST_SHARE = 0.002
 #: Shingles weighed at once against all draws.
 BLOCK_SHINGLES = 1 << 14
 
@@ -104,9 +104,9 @@ def document_classes(docs: DataFrame) -> DataFrame:
     """``doc_id, doc_key, class_id, kept`` for every document.
 
     Equal texts and, from ``SIMILARITY`` on, similar ones form a class, also through others; its
-    smallest id is ``class_id``, and that document is kept.  Texts without words match only equal
-    texts; a null text matches nothing and its row is kept.  Rows that repeat both id and text
-    count as one document.  A null id is the smallest.  ``doc_key`` is the text's hash.
+    smallest id is ``class_id``, and one row that bears it is kept.  Texts without words match only
+    equal texts; a null text matches nothing and its row is kept.  A null id is the smallest.
+    ``doc_key`` is the text's hash.
     """
     idf = rarity(docs)
 
@@ -127,35 +127,45 @@ def document_classes(docs: DataFrame) -> DataFrame:
         return [s for s, _ in sets], [w for _, w in sets]
 
     rows = docs.select("doc_id", "text", F.xxhash64("text").alias("key"))
-    ids = rows.select("doc_id", F.when(F.col("text").isNotNull(), F.col("key")).alias("key")).checkpoint()
-    firsts = ids.filter("key is not null").groupBy("key").agg(F.min(F.struct("doc_id")).alias("first"))
+    ids = rows.select("doc_id", F.when(F.col("text").isNotNull(), F.col("key")).alias("key"),
+                      F.monotonically_increasing_id().alias("row")).checkpoint()
+    firsts = ids.filter("key is not null").groupBy("key").agg(
+        F.min(F.struct("doc_id", "row")).alias("first"), F.count("*").alias("rows")).checkpoint()
 
     signed = rows.filter("text is not null").select("key", "text").mapInPandas(sign, "key long, bands array<long>")
     pairs = followers(signed.checkpoint()).checkpoint()
-    wanted = pairs.select("key").union(pairs.select("leader")).distinct()
-    candidates = rows.filter(likely_in(wanted)(F.array("key")))
-    wanted = firsts.join(wanted, "key").select(F.col("key").alias("_key"), "first")
-    texts = candidates.join(wanted, (F.col("key") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("first.doc_id")))
-    texts = texts.select("key", "text").checkpoint()
-    classes = connected_components(similar_links(pairs, texts, shingle, SIMILARITY))
-    classes = firsts.join(classes, F.col("key") == F.col("node"), "left").select(
-        "key", "first", F.coalesce("component", "key").alias("component"))
-    least = classes.groupBy(F.col("component").alias("_component")).agg(F.min("first").alias("least"))
-    classes = classes.join(least, F.col("component") == F.col("_component")).select(
-        F.col("key").alias("_key"), "least", (F.col("first") == F.col("least")).alias("kept"))
-    return ids.join(classes, F.col("key") == F.col("_key"), "left").select(
-        "doc_id", F.col("key").alias("doc_key"),
-        F.when(F.col("_key").isNull(), F.col("doc_id")).otherwise(F.col("least.doc_id")).alias("class_id"),
-        (F.col("_key").isNull() | F.col("kept") & F.col("doc_id").eqNullSafe(F.col("least.doc_id"))).alias("kept"))
+    compared = pairs.select("key").union(pairs.select("leader")).distinct()
+    spot = F.xxhash64("key", "doc_id")
+    spots = firsts.join(compared, "key").select("key", "first.doc_id").select("key", spot.alias("spot")).checkpoint()
+    # Where rows repeat id and text, there are several of the first id.
+    texts = (rows.select("key", "text", spot.alias("spot")).filter(likely_in(spots.select("spot"))(F.col("spot")))
+             .join(spots, ["key", "spot"]).select("key", "text").dropDuplicates(["key"]).checkpoint())
+    links = similar_links(pairs, texts, shingle, SIMILARITY)
+    classes = connected_components(links).withColumnRenamed("node", "key")
+    classes = firsts.join(classes, "key", "left").withColumn("component", F.coalesce("component", "key")).checkpoint()
+    least = classes.groupBy("component").agg(F.min("first").alias("least"), F.count("*").alias("_rows")).checkpoint()
+    classes = join_evenly(classes, least, "component", "_rows").select("key", "least", "rows").checkpoint()
+    found = join_evenly(ids.filter("key is not null"), classes, "key", "rows").select(
+        "doc_id", F.col("key").alias("doc_key"), F.col("least.doc_id").alias("class_id"),
+        (F.col("row") == F.col("least.row")).alias("kept"))
+    return found.union(ids.filter("key is null").select("doc_id", F.col("key").alias("doc_key"),
+                                                        F.col("doc_id").alias("class_id"), F.lit(True).alias("kept")))
 
 
 def without_near_copies(docs: DataFrame) -> DataFrame:
-    """One document of each class, with the columns it had."""
-    gone = (document_classes(docs).filter("not kept").select(F.col("doc_id").alias("_id"), "doc_key").distinct())
-    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("_key"))
-    rows = rows.join(gone, F.col("row.doc_id").eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("doc_key")),
-                     "left_anti")
-    return rows.select("row.*")
+    """One document of each class, with the columns it had.  Only those that may have to go are moved."""
+    classes = document_classes(docs).filter("doc_key is not null").groupBy("doc_id", "doc_key").agg(
+        F.max("kept").alias("kept"), F.count("*").alias("rows")).filter("rows > 1 or not kept")
+    listed = classes.select(F.xxhash64("doc_id", "doc_key").alias("_at"), F.col("doc_id").alias("_id"),
+                            F.col("doc_key").alias("_text"), F.col("kept").alias("_kept")).checkpoint()
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("_doc"), F.xxhash64("text").alias("_key"))
+    rows = rows.withColumn("_moved", F.col("row.text").isNotNull() & likely_in(listed.select("_at"))(
+        F.xxhash64("_doc", "_key")))
+    moved = rows.filter("_moved").join(
+        listed, F.col("_doc").eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("_text")), "left")
+    once = moved.filter("_kept").dropDuplicates(["_doc", "_key"])  # repeated rows
+    return (rows.filter("not _moved").select("row.*").union(moved.filter("_id is null and _text is null").select("row.*"))
+            .union(once.select("row.*")))
 
 
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

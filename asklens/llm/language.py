@@ -8,12 +8,12 @@ the product over its words.  Words repeat, so each task keeps the scores of word
 from __future__ import annotations
 
 import os
-import re
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,10 +23,12 @@ from asklens.session import table_path
 UNKNOWN = "und"
 #: Labelled documents that piece counts of a language are taken from, on average.
 TRAIN_DOCS = 2000
-LETTERS = re.compile(r"[^\W\d_]+")
+#: Letters with the marks that belong to them; number signs are neither.
+LETTERS = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 WORD_START = "▁"
-#: Letters scored at once; longer runs without a break are scored in parts.
-PART_LETTERS = 24
+#: Runs of up to so many letters are scored together, by length; longer ones, for which the numbers
+#: would grow too small, one by one with rescaling.
+SHORT_LETTERS = 24
 #: Added to every piece count.
 SMOOTHING = 0.1
 #: Probability of a letter that the vocabulary lacks, the same in all languages.
@@ -41,11 +43,8 @@ BLOCK_CHARS = 2_000_000
 
 
 def words_of(text: str | None) -> list[str]:
-    """Lower-case runs of letters; those too long to score at once in parts."""
-    words = LETTERS.findall((text or "").lower())
-    if words and max(map(len, words)) > PART_LETTERS:
-        words = [w[i:i + PART_LETTERS] for w in words for i in range(0, len(w), PART_LETTERS)]
-    return words
+    """Lower-case runs of letters, however long."""
+    return LETTERS.findall((text or "").lower())
 
 
 def _slots(hashes: np.ndarray) -> np.ndarray:
@@ -77,6 +76,46 @@ class PieceModel:
             taken[_slots(hashes)] = True
             self.pieces[n] = taken, hashes[order], share[np.array(at)[order]]
 
+    def _found(self, length: int, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which ``hashes`` are pieces of this length, and their probabilities."""
+        if length not in self.pieces:
+            return np.empty(0, dtype=np.int64), np.empty((0, len(self.languages)))
+        taken, known, share = self.pieces[length]
+        hit = np.flatnonzero(taken[_slots(hashes)])
+        found = np.minimum(np.searchsorted(known, hashes[hit]), len(known) - 1)
+        exact = known[found] == hashes[hit]
+        return hit[exact], share[found[exact]]
+
+    def _long_score(self, word: str) -> np.ndarray:
+        """Log probability of one word of any length in each language."""
+        letters = _letters([word])[0]
+        n, longest = len(letters), max(self.pieces)
+        starts, ends, shares = [], [], []
+        part = np.zeros(n, dtype=np.uint64)
+        for length in range(1, min(n, longest) + 1):
+            part = part[:n - length + 1] * HASH_STEP + letters[length - 1:]
+            hit, share = self._found(length, part)
+            if length == 1:
+                new = np.setdiff1d(np.arange(n), hit)
+                hit = np.concatenate([hit, new])
+                share = np.vstack([share, np.full((len(new), share.shape[1]), UNKNOWN_LETTER)])
+            starts.append(hit)
+            ends.append(hit + length)
+            shares.append(share)
+        order = np.concatenate(starts).argsort(kind="stable")
+        first = np.searchsorted(np.concatenate(starts)[order], np.arange(n + 1))
+        end, share = np.concatenate(ends)[order], np.concatenate(shares)[order]
+        ahead, total = np.zeros((n + 1, len(self.languages))), np.zeros(len(self.languages))
+        ahead[0] = 1.0
+        for i in range(n):
+            if i % 16 == 0:  # each language on its own scale
+                size = ahead[i:i + longest + 1].max(axis=0)
+                ahead[i:i + longest + 1] /= size
+                total += np.log(size)
+            at = slice(first[i], first[i + 1])
+            ahead[end[at]] += ahead[i] * share[at]
+        return total + np.log(ahead[n])
+
     def word_scores(self, words: list[str]) -> np.ndarray:
         """Log probability of each word in each language: the forward algorithm, by length."""
         words = [WORD_START + w for w in words]
@@ -85,6 +124,10 @@ class PieceModel:
         for i, w in enumerate(words):
             by_length.setdefault(len(w), []).append(i)
         for n, at in by_length.items():
+            if n > SHORT_LETTERS + 1:
+                for i in at:
+                    out[i] = self._long_score(words[i])
+                continue
             letters = _letters([words[i] for i in at])
             ahead = np.zeros((n + 1, len(at), len(self.languages)))
             ahead[0] = 1.0
@@ -92,14 +135,8 @@ class PieceModel:
                 part = np.zeros(len(at), dtype=np.uint64)
                 for end in range(start + 1, min(n, start + max(self.pieces)) + 1):
                     part = part * HASH_STEP + letters[:, end - 1]
-                    hit = np.empty(0, dtype=np.int64)
-                    if end - start in self.pieces:
-                        taken, hashes, share = self.pieces[end - start]
-                        hit = np.flatnonzero(taken[_slots(part)])
-                        found = np.minimum(np.searchsorted(hashes, part[hit]), len(hashes) - 1)
-                        exact = hashes[found] == part[hit]
-                        hit, found = hit[exact], found[exact]
-                        ahead[end, hit] += ahead[start, hit] * share[found]
+                    hit, share = self._found(end - start, part)
+                    ahead[end, hit] += ahead[start, hit] * share
                     if end == start + 1:
                         new = np.ones(len(at), dtype=bool)
                         new[hit] = False
@@ -197,8 +234,13 @@ def held_out(doc_id: Column) -> Column:
 
 
 def in_known_language(docs: DataFrame, least_score: float = 0.5) -> DataFrame:
-    """The documents with letters whose language is clear, as they came."""
+    """The documents with letters whose language is clear, as they came.
+
+    Where no document names its language none can be learned; all documents with letters stay then.
+    """
     model = fit_languages(docs.filter(~held_out(F.col("doc_id"))).select("text", "lang"))
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     found = language_of(docs["text"], model)
     return docs.filter((found["lang"] != UNKNOWN) & (found["score"] >= least_score))
 

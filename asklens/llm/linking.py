@@ -16,43 +16,70 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
+from pyspark.sql.types import ArrayType, LongType
 
 from asklens.llm.shingles import BLOCK_CHARS, Weighted
 
 #: Texts of one group that a task compares at once.
 PART_ROWS = 500
-#: Size of the filters that keep rows without a partner out of a join's shuffle: 16 MB, whatever
-#: the data.  A fuller filter lets more such rows through, which the join then drops.
-FILTER_BITS = 1 << 27
+#: Filters keep rows without a partner out of a join's shuffle.  They have ``KEY_BITS`` bits for each
+#: key or more, but at most 16 MB.  A fuller filter lets more such rows through, which the join drops.
+KEY_BITS, FILTER_BITS = 16, 1 << 27
 #: Bits that one value of Spark's bitmap functions holds.
 BITMAP_BITS = 1 << 15
+#: A key with more than this share of all rows is heavy; there can't be more than 1000 of those.  Their
+#: rows are dealt out over so many salts in a join.
+HEAVY_SHARE, SALTS = 0.001, 128
 
 #: From texts to their weighted shingle sets.
 Shingler = Callable[[list[str]], tuple[list[np.ndarray], list[np.ndarray]]]
 
 
-def likely_in(keys: DataFrame) -> Callable[[Column], Column]:
-    """A test whether any of an array's 64-bit hashes is among ``keys``.
+def likely_among(keys: DataFrame) -> Callable[[Column], Column]:
+    """Reduces an array of 64-bit hashes to those among ``keys``, and few others.
 
-    It holds for all arrays where one is, and for few others.
+    ``keys`` is read twice, so it should be stored.
     """
-    slot = F.col(keys.columns[0]).bitwiseAND(F.lit(FILTER_BITS - 1)) + 1
+    size = min(FILTER_BITS, max(BITMAP_BITS, 1 << (KEY_BITS * keys.count()).bit_length()))
+    slot = F.col(keys.columns[0]).bitwiseAND(F.lit(size - 1)) + 1
     rows = (keys.groupBy(F.bitmap_bucket_number(slot).alias("part"))
             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).collect())
-    bits = np.zeros((FILTER_BITS // BITMAP_BITS, BITMAP_BITS // 8), dtype=np.uint8)
+    bits = np.zeros((size // BITMAP_BITS, BITMAP_BITS // 8), dtype=np.uint8)
     for part, value in rows:
         bits[part - 1] = np.frombuffer(value, dtype=np.uint8)
     shared = keys.sparkSession.sparkContext.broadcast(bits.ravel())
 
-    @F.arrow_udf(BooleanType())
-    def test(values: pa.Array) -> pa.Array:
-        sizes = np.diff(values.offsets.to_numpy())
-        at = values.flatten().to_numpy(zero_copy_only=False) & (FILTER_BITS - 1)
-        hits = (shared.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1
-        return pa.array(np.bincount(np.repeat(np.arange(len(sizes)), sizes), hits, len(sizes)) > 0)
+    @F.arrow_udf(ArrayType(LongType()))
+    def likely(values: pa.Array) -> pa.Array:
+        sizes, hashes = np.diff(values.offsets.to_numpy()), values.flatten().to_numpy(zero_copy_only=False)
+        at = hashes & (size - 1)
+        hits = (shared.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
+        left = np.bincount(np.repeat(np.arange(len(sizes)), sizes)[hits], minlength=len(sizes))
+        ends = np.concatenate([[0], np.cumsum(left)]).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes[hits]))
+
+    return likely
+
+
+def likely_in(keys: DataFrame) -> Callable[[Column], Column]:
+    """A test whether a 64-bit hash is among ``keys``: it holds for all that are, and for few others."""
+    likely = likely_among(keys)
+    return lambda value: F.size(likely(F.array(value))) > 0
+
 
-    return test
+def join_evenly(rows: DataFrame, table: DataFrame, key: str, count: str) -> DataFrame:
+    """Inner join of ``rows`` with ``table``, whose ``key`` is unique, without gathering a heavy key's rows.
+
+    ``table`` should be stored.  Its column ``count`` says how many of ``rows`` have the key; the result
+    is without it and has the key once.
+    """
+    total = table.agg(F.coalesce(F.sum(count), F.lit(0))).first()[0]
+    heavy = [r[0] for r in table.filter(F.col(count) > HEAVY_SHARE * total).select(key).collect()]
+    is_heavy = F.col(key).isin(heavy) if heavy else F.lit(False)
+    salts = F.when(is_heavy, F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))
+    salt = F.when(is_heavy, F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS)).cast("int")).otherwise(0)
+    return (rows.withColumn("_salt", salt).join(table.drop(count).withColumn("_salt", F.explode(salts)), [key, "_salt"])
+            .drop("_salt"))
 
 
 def followers(bands: DataFrame) -> DataFrame:
@@ -61,14 +88,11 @@ def followers(bands: DataFrame) -> DataFrame:
     ``bands`` has a ``key`` and its array ``bands``.  Buckets are found by grouped minima and a
     join, so that one that holds most keys is spread like any other.
     """
-    rows = bands.select("key", F.explode("bands").alias("band"))
-    buckets = (rows.groupBy(F.col("band").alias("_band"))
-               .agg(F.min("key").alias("leader"), F.count("*").alias("_rows")).filter("_rows > 1")
-               .select("_band", "leader").checkpoint())
-    rows = (bands.select("key", "bands").filter(likely_in(buckets.select("_band"))(F.col("bands")))
-            .select("key", F.explode("bands").alias("band")))
-    return (rows.join(buckets, rows.band == buckets._band).filter("leader < key")
-            .select("leader", "key").distinct())
+    buckets = (bands.select("key", F.explode("bands").alias("band")).groupBy("band")
+               .agg(F.min("key").alias("leader"), F.max("key").alias("_last"), F.count("*").alias("rows"))
+               .filter("leader < _last").drop("_last").checkpoint())
+    rows = bands.select("key", F.explode(likely_among(buckets.select("band"))(F.col("bands"))).alias("band"))
+    return join_evenly(rows, buckets, "band", "rows").filter("leader < key").select("leader", "key").distinct()
 
 
 def whole_numbers(rows: list[tuple], columns: list[str]) -> pd.DataFrame:
@@ -148,12 +172,12 @@ def similar_links(pairs: DataFrame, texts: DataFrame, shingle: Shingler, thresho
     ``pairs`` comes from ``followers``; ``texts`` has one ``text`` for each ``key`` and is read
     twice, so it should be stored.
     """
-    sizes = pairs.groupBy(F.col("leader").alias("_leader")).agg(
-        F.ceil((F.count("*") + 1) / part_rows).cast("int").alias("parts"))
-    members = pairs.join(sizes, F.col("leader") == F.col("_leader")).select(
+    sizes = pairs.groupBy("leader").agg(F.count("*").alias("rows")).withColumn(
+        "parts", F.ceil((F.col("rows") + 1) / part_rows).cast("int")).checkpoint()
+    members = join_evenly(pairs, sizes, "leader", "rows").select(
         "leader", "key", "parts", F.pmod(F.xxhash64("key"), F.col("parts")).cast("int").alias("part"))
     # A leader goes to every part of its group.
-    leaders = sizes.select(F.col("_leader").alias("leader"), F.col("_leader").alias("key"), "parts",
+    leaders = sizes.select("leader", F.col("leader").alias("key"), "parts",
                            F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -178,17 +202,20 @@ def similar_links(pairs: DataFrame, texts: DataFrame, shingle: Shingler, thresho
 
     everyone = members.union(leaders).withColumns({"probes": F.lit(0), "asks": F.lit(True)})
     found = compared(everyone)
+    links = found.filter("b is not null").select("a", "b")
     # What large groups leave apart from their leader meets every part, again in parts.
     apart = found.filter("b is null").select("leader", F.col("a").alias("key"))
-    blocks = apart.groupBy(F.col("leader").alias("_leader")).agg(
-        F.ceil(F.count("*") / part_rows).cast("int").alias("blocks"))
-    rest = members.join(blocks, F.col("leader") == F.col("_leader")).drop("_leader")
-    rest = rest.withColumn("probes", F.explode(F.sequence(F.lit(1), "blocks"))).withColumn("asks", F.lit(False))
-    asking = (apart.join(blocks, F.col("leader") == F.col("_leader")).drop("_leader")
-              .join(sizes, F.col("leader") == F.col("_leader")).drop("_leader")
+    if apart.isEmpty():
+        return links
+    blocks = (apart.groupBy("leader").agg(F.ceil(F.count("*") / part_rows).cast("int").alias("blocks"))
+              .join(sizes, "leader").checkpoint())
+    rest = join_evenly(pairs, blocks, "leader", "rows")
+    rest = (rest.withColumn("part", F.pmod(F.xxhash64("key"), F.col("parts")).cast("int"))
+            .withColumn("probes", F.explode(F.sequence(F.lit(1), "blocks"))).withColumn("asks", F.lit(False)))
+    asking = (join_evenly(apart, blocks, "leader", "rows")
               .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
               .withColumn("probes", (F.pmod(F.xxhash64("key"), "blocks") + 1).cast("int"))
               .withColumn("asks", F.lit(True)))
     columns = ["leader", "key", "parts", "part", "probes", "asks"]
-    again = rest.select(*columns).union(asking.select(*columns))
-    return found.filter("b is not null").union(compared(again).filter("b is not null")).select("a", "b")
+    again = compared(rest.select(*columns).union(asking.select(*columns)))
+    return links.union(again.filter("b is not null").select("a", "b"))

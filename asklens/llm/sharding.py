@@ -75,11 +75,10 @@ def shard_documents(docs: DataFrame, shards: int = 40) -> DataFrame:
 
     ``size`` is the text's UTF-8 bytes plus 16 for the record's frame; a null text has no bytes
     and checksum 0.  ``slot`` numbers a shard's documents from 0 without gaps, in hash order;
-    repeated rows get slots of their own.  ``grown_shard`` is the shard after one more shard has
-    opened in a region of its own, which takes documents only into itself.
+    repeated rows get slots of their own.  ``grown_shard`` is the shard with one shard more.  Where all
+    regions are full, as with 40 shards, the new one opens a region and takes documents only into itself.
     """
-    tree = even_tree(shards)
-    grown = {**tree, "added region": {"added rack": {shards: 1.0}}}
+    tree, grown = even_tree(shards), even_tree(shards + 1)
     rows = docs.select(
         "doc_id",
         (F.coalesce(F.octet_length("text"), F.lit(0)) + 16).cast("long").alias("size"),

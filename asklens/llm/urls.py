@@ -68,11 +68,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     hits = hits.withColumn("_digest", F.sha2("_expression", 256)).drop("_expression")
     rules = rules.withColumn("_full", F.sha2("rule", 256))
     short = lambda c: F.substring(c, 1, DIGEST_PREFIX)
-    found = hits.join(rules, (short("_digest") == short("_full")) & (F.col("_digest") == F.col("_full")), "left")
+    found = hits.join(rules, short("_digest") == short("_full"), "left")
+    confirmed = F.col("_digest") == F.col("_full")
     rank = F.struct(F.length("rule"), "_host_length", F.col("verdict") == "block", "rule", "verdict")
     best = found.groupBy("_row").agg(F.first("page_id").alias("page_id"), F.first("host").alias("host"),
                                      F.first("path").alias("path"),
-                                     F.max(F.when(F.col("rule").isNotNull(), rank)).alias("_best"))
+                                     F.max(F.when(confirmed, rank)).alias("_best"))
     return best.select("page_id", "host", "path", F.col("_best.rule").alias("rule"),
                        F.coalesce("_best.verdict", F.lit(default)).alias("verdict"))
 

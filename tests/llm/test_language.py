@@ -2,6 +2,7 @@
 
 import math
 import os
+from fractions import Fraction
 
 import numpy as np
 import pandas as pd
@@ -34,6 +35,40 @@ def test_forward_sums_all_segmentations():
             assert row[k] == pytest.approx(math.log(every_segmentation("▁" + w, share)))
 
 
+def test_long_runs_are_scored_whole():
+    """A run twice as long as those scored together, against a forward sum with exact fractions."""
+    r = np.random.default_rng(5)
+    pieces = ["▁", "▁a", "a", "b", "ab", "bba", "aba", "abab"]
+    model = language.PieceModel(["x", "y"], pieces, r.integers(1, 99, (8, 2)).astype(float))
+    counts = {n: dict(zip(h.tolist(), s)) for n, (_, h, s) in model.pieces.items()}
+    for word in ["".join(r.choice(list("abz"), n)) for n in (25, 60, 700)]:
+        whole = "▁" + word
+        for k in (0, 1):
+            ahead = [Fraction(1)] + [Fraction(0)] * len(whole)
+            for i in range(len(whole)):
+                for n in range(1, 5):
+                    h = 0
+                    for c in whole[i:i + n]:
+                        h = (h * int(language.HASH_STEP) + ord(c)) % 2 ** 64
+                    share = counts.get(n, {}).get(h)
+                    p = share[k] if share is not None else language.UNKNOWN_LETTER if n == 1 else 0.0
+                    if i + n <= len(whole):
+                        ahead[i + n] += ahead[i] * Fraction(float(p))
+            exact = math.log(ahead[-1].numerator) - math.log(ahead[-1].denominator)
+            assert model.word_scores([word])[0][k] == pytest.approx(exact)
+
+
+def test_words_are_letters_and_their_marks():
+    assert language.words_of("½ ² 12 ① _ ३") == []
+    assert language.words_of("हिन्दी में, I\u0301t's") == ["हिन्दी", "में", "i\u0301t", "s"]
+
+
+def test_unlabelled_texts_stay(spark):
+    rows = [(i, t, None) for i, t in enumerate(["one", "zwei", "три", "quatre", "५ पाँच", "six", "7th", "8 ate", "9", "", None])]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in language.in_known_language(df).collect()} == set(range(8))
+
+
 def test_held_out_accuracy(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     got = language.document_languages(spark, folder).toPandas()

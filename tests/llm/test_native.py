@@ -110,6 +110,8 @@ def test_shards(spark):
     assert 30 < sum(g.grown_shard == 40 for g in got) < 130
     text = {(r[0], len((r[1] or "").encode()) + 16, zlib.crc32((r[1] or "").encode())) for r in rows}
     assert {(g.doc_id, g["size"], g.text_crc32) for g in got} == text
+    larger = {g.doc_id: g.shard for g in sharding.shard_documents(df, 41).collect()}
+    assert all(g.grown_shard == larger[g.doc_id] for g in got)
     assert sharding.shard_documents(df.limit(0)).count() == 0
 
 

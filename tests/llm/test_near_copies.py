@@ -88,7 +88,9 @@ def test_document_classes(spark):
     for g in got:
         want = g.doc_id if text_of[g.doc_id] is None else least[label[texts.index(text_of[g.doc_id])]]
         right += g.class_id == want
-        assert g.kept == (g.doc_id == g.class_id)
+        assert not g.kept or g.doc_id == g.class_id
+    # One row of each class stays, also where rows repeat.
+    assert sum(g.kept for g in got if text_of[g.doc_id] is not None) == len({g.class_id for g in got if text_of[g.doc_id] is not None})
     assert right >= 0.98 * len(rows)
     out = documents.without_near_copies(df)
     assert out.columns == df.columns
@@ -96,6 +98,14 @@ def test_document_classes(spark):
     assert documents.without_near_copies(df.limit(0)).count() == 0
 
 
+def test_repeated_rows_are_copies(spark):
+    rows = [(1, "one text in five rows"), (1, "one text in five rows"), (2, "one text in five rows"),
+            (None, "one text in five rows"), (None, "one text in five rows"), (3, None), (3, None)]
+    out = documents.without_near_copies(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted(map(str, out)) == sorted(map(str, [out[0].__class__(doc_id=None, text=rows[0][1])] + [
+        out[0].__class__(doc_id=3, text=None)] * 2))
+
+
 def test_large_groups_are_settled_across_parts(spark):
     """Two families under one leader: one is near it, the other only near itself."""
     r = random.Random(9)
@@ -127,13 +137,10 @@ def test_repeated_lines(spark):
     places = sorted({(i if i is not None else -1, n, t.strip()) for i, text, *_ in rows if text
                      for n, t in enumerate(text.split("\n")) if t.strip()})
     texts = list(dict.fromkeys(t for *_, t in places))
-    grams = {t: {t[i:i + 8] for i in range(max(1, len(t) - 7))} for t in texts}
-    short = {t: Counter(t[i:i + 4] for i in range(max(1, len(t) - 3))) for t in texts if len(t) <= 160}
+    runs = {t: Counter(t[i:i + 4] for i in range(max(1, len(t) - 3))) for t in texts}
 
     def similar(a, b):
-        if len(grams[a] & grams[b]) >= 0.8 * len(grams[a] | grams[b]):
-            return True
-        return a in short and b in short and (short[a] & short[b]).total() >= 0.8 * (short[a] | short[b]).total()
+        return (runs[a] & runs[b]).total() >= 0.8 * (runs[a] | runs[b]).total()
 
     label = components(texts, similar)
     first = {}
@@ -171,6 +178,16 @@ def test_short_lines_with_one_edit_are_repeats(spark):
     assert [r.doc_id for r in lines.without_repeated_lines(df.filter("doc_id = 1")).collect()] == [1]
 
 
+def test_long_lines_are_compared_like_short_ones(spark):
+    """Made-up lines of 80 to 300 characters, each with a copy that differs in one word of every 80 characters."""
+    r = random.Random(13)
+    base = [" ".join(words(r, 90))[:80 + 2 * i] for i in range(110)]
+    copies = ["".join(x[i:i + 40] + "%03d" % i + x[i + 43:i + 80] for i in range(0, len(x), 80))[:len(x)] for x in base]
+    df = spark.createDataFrame([(1, "\n".join(base)), (2, "\n".join(copies))], "doc_id long, text string")
+    got = {(g.doc_id, g.line_no): (g.kept_doc_id, g.kept_line_no) for g in lines.line_classes(df).collect()}
+    assert sum(got[2, i] == (1, i) for i in range(110)) >= 107
+
+
 def test_draws_agree_as_often_as_sets_are_similar():
     r = np.random.default_rng(3)
     keys = r.integers(0, 2 ** 63, 300).astype(np.uint64)
