@@ -20,16 +20,19 @@ from asklens.llm.language import in_known_language
 from asklens.llm.lines import without_repeated_lines
 from asklens.llm.mixing import mixed_corpus
 from asklens.llm.packing import pack_documents
-from asklens.session import run_folder, table_path
-
+from asklens.session import remove_folder, run_folder, table_path
 
 #: Rows that Spark hands to Python at once.  Documents can be long, and the default of 10,000 takes
 #: much memory on both sides.
 BATCH_ROWS = 2000
 
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
 def _small_batches(spark: SparkSession) -> None:
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    """Holds for the session, as a stage runs only when its result is written; ``run`` undoes it."""
+    spark.conf.set(BATCH_SETTING, BATCH_ROWS)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -67,10 +70,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``; each is written to the shared folder and read again."""
+    """Apply all stages to ``documents``.
+
+    Each is written to the shared folder and read again; what the stage before it wrote goes then.
+    """
     docs = spark.read.parquet(table_path(tables_dir, "documents"))
-    folder = run_folder(spark, "corpus")
-    for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, tables_dir).write.parquet(f"{folder}/{number}")
-        docs = spark.read.parquet(f"{folder}/{number}")
+    folder, before = run_folder(spark, "corpus"), spark.conf.get(BATCH_SETTING)
+    try:
+        for number, (_, stage) in enumerate(STAGES):
+            stage(spark, docs, tables_dir).write.parquet(f"{folder}/{number}")
+            docs = spark.read.parquet(f"{folder}/{number}")
+            if number:
+                remove_folder(spark, f"{folder}/{number - 1}")
+    finally:
+        spark.conf.set(BATCH_SETTING, before)
     return docs
