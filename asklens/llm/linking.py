@@ -85,13 +85,15 @@ def join_evenly(rows: DataFrame, table: DataFrame, key: str, count: str) -> Data
 def followers(bands: DataFrame) -> DataFrame:
     """``(leader, key)`` for every key that shares a band with a smaller one.
 
-    ``bands`` has a ``key`` and its array ``bands``.  Buckets are found by grouped minima and a
-    join, so that one that holds most keys is spread like any other.
+    ``bands`` has a ``key`` and its array ``bands``.  Most bands belong to one key.  They are counted
+    first, so that keys are moved only with those that come again.  Buckets are then found by grouped
+    minima and a join, so that one that holds most keys is spread like any other.
     """
-    buckets = (bands.select("key", F.explode("bands").alias("band")).groupBy("band")
-               .agg(F.min("key").alias("leader"), F.max("key").alias("_last"), F.count("*").alias("rows"))
+    again = (bands.select(F.explode("bands").alias("band")).groupBy("band").count().filter("count > 1")
+             .select("band").checkpoint())
+    rows = bands.select("key", F.explode(likely_among(again)(F.col("bands"))).alias("band"))
+    buckets = (rows.groupBy("band").agg(F.min("key").alias("leader"), F.max("key").alias("_last"), F.count("*").alias("rows"))
                .filter("leader < _last").drop("_last").checkpoint())
-    rows = bands.select("key", F.explode(likely_among(buckets.select("band"))(F.col("bands"))).alias("band"))
     return join_evenly(rows, buckets, "band", "rows").filter("leader < key").select("leader", "key").distinct()
 
 
