@@ -123,3 +123,34 @@ def edit_versions(records: DataFrame) -> DataFrame:
                                F.sum("records").over(Window.partitionBy("url")).alias("_copies"))
     return numbered.where(F.col("_copies") > 1).select(
         "url", "version", "question", "tags", "first_index", "records")
+
+
+#: Sketches of 2^16 registers estimate within about 0.4%, one standard deviation.
+SKETCH_BITS = 16
+
+
+def daily_questions(records: DataFrame) -> DataFrame:
+    """``(day, urls)``: a mergeable sketch of the distinct URLs of each creation day, at most 64 KB each."""
+    day = F.to_date(created_at(F.col("created_date")))
+    return (records.where(F.col("url").isNotNull()).select(day.alias("day"), "url").where(F.col("day").isNotNull())
+            .groupBy("day").agg(F.hll_sketch_agg("url", SKETCH_BITS).alias("urls")))
+
+
+def questions_between(daily: DataFrame, first_day: str, last_day: str) -> DataFrame:
+    """``(questions)``: distinct URLs created from one day to another, both included, from daily sketches."""
+    return daily.where(F.col("day").between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))).agg(
+        F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("urls")), F.lit(0)).cast("bigint").alias("questions"))
+
+
+def questions_by_month_range(daily: DataFrame) -> DataFrame:
+    """``(from_month, to_month, questions)`` for all ranges between months that have questions.
+
+    Each range adds one month's sketch to the range before it, so the work grows with the number of
+    ranges, never with the archive.
+    """
+    months = daily.groupBy(F.date_format("day", "yyyy-MM").alias("to_month")).agg(
+        F.hll_union_agg("urls").alias("urls"))
+    ranges = months.join(months.select(F.col("to_month").alias("from_month")), F.col("from_month") <= F.col("to_month"))
+    so_far = Window.partitionBy("from_month").orderBy("to_month").rowsBetween(Window.unboundedPreceding, 0)
+    return ranges.select("from_month", "to_month",
+                         F.hll_sketch_estimate(F.hll_union_agg("urls").over(so_far)).cast("bigint").alias("questions"))

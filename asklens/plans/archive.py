@@ -15,12 +15,15 @@ from asklens.functions.records import encode_record
 from asklens.functions.text import VI_LOWER, clean_alnum, clean_cluster, clean_terms, split_words
 from asklens.operators import records as rec_ops
 from asklens.operators import words
+from asklens.operators.tagging import suggest_tags
 from asklens.operators.words import count_by, rank_by_count, tag_occurrences, top_per_group
 from asklens.plans import common, jobs
 from asklens.session import run_folder, state_folder, table_path
 from asklens.sinks import publish, snapshot_overwrite, topic_messages
+from asklens.sinks.versions import next_version, release
 from asklens.sources.archive import read_archive
 from asklens.sources.catalog import read_stop_words
+from asklens.sources.feed import ARCHIVE_TOPIC, feed_records, read_feed
 
 
 # DuckDB SQL over the stop_words table stating exactly what
@@ -42,14 +45,19 @@ def _archive(tables_dir: str) -> str:
     return table_path(tables_dir, common.ARCHIVE)
 
 
+def _snapshot(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """Where this run writes its snapshot; results of earlier runs stay readable."""
+    return next_version(spark, state_folder(spark, name, _archive(tables_dir)))
+
+
 def parse_archive_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed records of every archive row, stored as a columnar table."""
-    return jobs.store_records_job(spark, _archive(tables_dir), state_folder(spark, "records", _archive(tables_dir)))
+    return jobs.store_records_job(spark, _archive(tables_dir), _snapshot(spark, tables_dir, "records"))
 
 
 def batch_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ranked content-word counts over all archived questions (snapshot replaced)."""
-    target = state_folder(spark, "wordcount", _archive(tables_dir))
+    target = _snapshot(spark, tables_dir, "wordcount")
     jobs.word_count_job(spark, _archive(tables_dir), table_path(tables_dir, common.STOP_WORDS),
                         target)
     return rank_by_count(spark.read.parquet(target), key="word")
@@ -57,21 +65,21 @@ def batch_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def batch_tag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ranked normalised-tag counts over all archived questions (snapshot replaced)."""
-    target = state_folder(spark, "tagcount", _archive(tables_dir))
+    target = _snapshot(spark, tables_dir, "tagcount")
     jobs.tag_count_job(spark, _archive(tables_dir), target)
     return rank_by_count(spark.read.parquet(target), key="tag")
 
 
 def question_calendar_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One record per URL with calendar parts, written keyed by URL."""
-    target = state_folder(spark, "calendar", _archive(tables_dir))
+    target = _snapshot(spark, tables_dir, "calendar")
     jobs.calendar_job(spark, _archive(tables_dir), target)
     return spark.read.parquet(target)
 
 
 def tfidf_distinctive_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words ranked by mean TF-IDF over the questions containing them."""
-    target = state_folder(spark, "tfidf", _archive(tables_dir))
+    target = _snapshot(spark, tables_dir, "tfidf")
     jobs.tfidf_job(spark, _archive(tables_dir), table_path(tables_dir, common.STOP_WORDS), target)
     return rank_by_count(spark.read.parquet(target), "avg_tfidf", key="word")
 
@@ -84,7 +92,7 @@ def encode_question_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unparsable_archive_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive rows that are not one JSON object, with the kind of fault (quarantined)."""
-    return jobs.unparsable_job(spark, _archive(tables_dir), state_folder(spark, "quarantine", _archive(tables_dir)))
+    return jobs.unparsable_job(spark, _archive(tables_dir), _snapshot(spark, tables_dir, "quarantine"))
 
 
 def record_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -226,8 +234,30 @@ def question_edit_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def nightly_batch_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild every serving snapshot from one parse of the archive; a row per snapshot."""
-    return jobs.batch_refresh_job(spark, _archive(tables_dir), table_path(tables_dir, common.STOP_WORDS),
-                                  state_folder(spark, "nightly", _archive(tables_dir)))
+    version = next_version(spark, state_folder(spark, "nightly", _archive(tables_dir)))
+    report = jobs.batch_refresh_job(spark, _archive(tables_dir), table_path(tables_dir, common.STOP_WORDS), version)
+    release(spark, version)
+    return report
+
+
+def release_serving_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Release all serving snapshots anew with the messages archived since, and report what changes.
+
+    The served release holds the archive alone.  The new one is written beside it and taken into use
+    only when all its snapshots are complete.
+    """
+    base = state_folder(spark, "releases", _archive(tables_dir))
+    stop_words = table_path(tables_dir, common.STOP_WORDS)
+    served = next_version(spark, base)
+    jobs.batch_refresh_job(spark, _archive(tables_dir), stop_words, served)
+    release(spark, served)
+    arrived = feed_records(read_feed(spark, table_path(tables_dir, common.FEED)).where(
+        F.col("topic") == ARCHIVE_TOPIC), keep=())
+    new = next_version(spark, base)
+    snapshot_overwrite(spark.read.parquet(f"{served}/records").unionByName(arrived), f"{new}/records")
+    jobs.snapshots_from_records(spark, stop_words, new)
+    release(spark, new)
+    return jobs.release_report(spark, served, new)
 
 
 def heavy_hitter_words(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -256,6 +286,22 @@ def approx_distinct_urls_per_month(spark: SparkSession, tables_dir: str) -> Data
     return staged.groupBy("month_year").agg(F.approx_count_distinct("url", APPROX_RSD).alias("urls"))
 
 
+def distinct_questions_by_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct questions created in every range of whole months, from stored daily summaries.
+
+    Any other range of days can be asked of the same summaries with ``records.questions_between``.
+    """
+    target = _snapshot(spark, tables_dir, "daily-questions")
+    snapshot_overwrite(rec_ops.daily_questions(common.records(spark, tables_dir)), target)
+    return rec_ops.questions_by_month_range(spark.read.parquet(target))
+
+
+def suggest_missing_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tag for each archived question without one, and for held-out tagged ones as a check."""
+    latest = rec_ops.latest_per_url(common.records(spark, tables_dir))
+    return suggest_tags(latest)
+
+
 def approx_question_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of question length in words."""
     recs = common.records(spark, tables_dir).where(F.col("question").isNotNull())

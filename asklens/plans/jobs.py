@@ -22,7 +22,7 @@ from asklens.operators import tfidf, topics
 from asklens.operators.words import rank_by_count, tag_counts, word_counts
 from asklens.sinks import cluster_export, snapshot_keyed, snapshot_overwrite
 from asklens.sources.archive import archive_records
-from asklens.sources.catalog import load_stop_list, read_label_catalog
+from asklens.sources.catalog import UNKNOWN_LABEL, load_stop_list, read_label_catalog
 
 
 def store_records_job(spark: SparkSession, archive_path: str, target: str,
@@ -122,13 +122,74 @@ def label_topics_job(spark: SparkSession, archive_path: str, model_path: str,
                      fmt: str = "parquet", options: dict | None = None,
                      archive_format: str = "parquet") -> DataFrame:
     """Score archived questions with the saved model and name each cluster."""
+    out = labelled_questions(spark, archive_path, model_path, catalog_path, catalog_format, archive_format)
+    snapshot_overwrite(out, target, fmt, options)
+    return spark.read.parquet(target) if fmt == "parquet" else out
+
+
+def labelled_questions(spark: SparkSession, archive_path: str, model_path: str, catalog_path: str,
+                       catalog_format: str = "parquet", archive_format: str = "parquet") -> DataFrame:
+    """``(question, prediction, label_text)`` for every archived question, by a saved model."""
     model = PipelineModel.load(model_path)
     rows = topics.training_rows(archive_records(spark, archive_path, archive_format)).select("question")
     scored = topics.assign(model, rows).select("question", "prediction")
     labelled = topics.with_labels(scored, read_label_catalog(spark, catalog_path, catalog_format))
-    out = labelled.select("question", "prediction", "label_text")
-    snapshot_overwrite(out, target, fmt, options)
-    return spark.read.parquet(target) if fmt == "parquet" else out
+    return labelled.select("question", "prediction", "label_text")
+
+
+def retrain_topic_model_job(spark: SparkSession, records: DataFrame, served_path: str, catalog_path: str,
+                            target: str, catalog_format: str = "parquet") -> DataFrame:
+    """Fit a candidate beside the served topic model and carry the topic names over to its clusters.
+
+    The served model and its catalogue stay as they are.  Under ``target`` go the candidate
+    (``model``), its ``catalog``, ``loss`` and the ``report`` that is returned: for each cluster of the
+    candidate the served one that shares most questions with it, one to one, that one's name, and how
+    many questions the cluster has, how many agree, and their squared distances to its centre.
+    """
+    served = PipelineModel.load(served_path)
+    topics.fit_topic_model(topics.training_rows(records).select("question")).write().save(f"{target}/model")
+    candidate = PipelineModel.load(f"{target}/model")
+    snapshot_overwrite(topics.scored_by_both(spark, records, served, candidate), f"{target}/scored")
+    scored = spark.read.parquet(f"{target}/scored")
+    clusters = [len(topics.kmeans_stage(m).clusterCenters()) for m in (served, candidate)]
+    matched = topics.matched_clusters(scored, max(clusters))
+    pairs = [(new, matched[new] if matched[new] < clusters[0] else None) for new in range(clusters[1])]
+    names = read_label_catalog(spark, catalog_path, catalog_format).groupBy(
+        F.col("prediction").alias("served_prediction")).agg(F.min("label_text").alias("label_text"))
+    named = spark.createDataFrame(pairs, "prediction int, served_prediction int").join(
+        names, "served_prediction", "left")
+    agree = F.col("served_prediction") == F.col("_served")
+    counts = scored.withColumnsRenamed({"new_prediction": "prediction", "served_prediction": "_served"})
+    report = named.join(counts, "prediction", "left").groupBy("prediction", "served_prediction", "label_text").agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("questions"),
+        F.coalesce(F.sum(F.when(agree, F.col("rows"))), F.lit(0)).alias("agreeing"),
+        F.coalesce(F.sum(F.col("rows") * F.col("squared_error")), F.lit(0.0)).alias("loss"))
+    snapshot_overwrite(report.withColumn("label_text", F.coalesce("label_text", F.lit(UNKNOWN_LABEL))).select(
+        "prediction", "served_prediction", "label_text", "questions", "agreeing", "loss"), f"{target}/report")
+    report = spark.read.parquet(f"{target}/report")
+    line = F.format_string("%d:%s (cluster %d of the model before)", "prediction", "label_text", "served_prediction")
+    snapshot_overwrite(report.where(F.col("label_text") != UNKNOWN_LABEL).select(line.alias("line")), f"{target}/catalog")
+    snapshot_overwrite(report.agg(F.lit(clusters[1]).alias("k"), F.sum("questions").alias("rows"),
+                                  F.sum("loss").alias("loss")), f"{target}/loss")
+    return report
+
+
+def compare_topic_models_job(spark: SparkSession, archive_path: str, served_path: str, candidate_path: str,
+                             target: str, archive_format: str = "parquet") -> DataFrame:
+    """Questions whose topic changes if one saved model gives way to another; neither is trained.
+
+    The share of archived questions that change is stored under ``target``.
+    """
+    served, candidate = PipelineModel.load(served_path), PipelineModel.load(candidate_path)
+    records = archive_records(spark, archive_path, archive_format)
+    snapshot_overwrite(topics.scored_by_both(spark, records, served, candidate), f"{target}/scored")
+    scored = spark.read.parquet(f"{target}/scored")
+    changed = topics.changed_assignments(
+        scored, max(len(topics.kmeans_stage(m).clusterCenters()) for m in (served, candidate)))
+    share = changed.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("changed")).join(
+        scored.agg(F.sum("rows").alias("rows")))
+    snapshot_overwrite(share.withColumn("share", F.col("changed") / F.col("rows")), f"{target}/share")
+    return changed
 
 
 def unparsable_job(spark: SparkSession, archive_path: str, target: str,
@@ -158,18 +219,50 @@ def batch_refresh_job(spark: SparkSession, archive_path: str, stop_words_path: s
     Snapshots go under ``target``, each in a folder of its own name, over the earlier ones.  The
     report has ``(snapshot, rows, total)``, read back from what was stored.
     """
-    paths = {name: f"{target}/{name}" for name in REFRESH_TOTALS}
-    store_records_job(spark, archive_path, paths["records"], archive_format)
-    stored = {"archive_path": paths["records"], "archive_format": "records"}
-    word_count_job(spark, stop_words_path=stop_words_path, target=paths["word_counts"], **stored)
-    tag_count_job(spark, target=paths["tag_counts"], **stored)
-    calendar_job(spark, target=paths["calendar_index"], **stored)
-    tfidf_job(spark, stop_words_path=stop_words_path, target=paths["distinctive_words"], **stored)
-    reports = [spark.read.parquet(paths[name]).agg(
+    store_records_job(spark, archive_path, f"{target}/records", archive_format)
+    snapshots_from_records(spark, stop_words_path, target)
+    reports = [spark.read.parquet(f"{target}/{name}").agg(
         F.lit(name).alias("snapshot"), F.count(F.lit(1)).alias("rows"),
         F.coalesce(F.expr(total).cast("double"), F.lit(0.0)).alias("total"))
         for name, total in REFRESH_TOTALS.items()]
     return reduce(DataFrame.unionByName, reports)
 
 
-__all__ = [n for n in dir() if n.endswith("_job")] + ["calendar_index"]
+def snapshots_from_records(spark: SparkSession, stop_words_path: str, target: str) -> None:
+    """Write the four serving snapshots under ``target`` from the typed records stored there."""
+    stored = {"archive_path": f"{target}/records", "archive_format": "records"}
+    word_count_job(spark, stop_words_path=stop_words_path, target=f"{target}/word_counts", **stored)
+    tag_count_job(spark, target=f"{target}/tag_counts", **stored)
+    calendar_job(spark, target=f"{target}/calendar_index", **stored)
+    tfidf_job(spark, stop_words_path=stop_words_path, target=f"{target}/distinctive_words", **stored)
+
+
+#: The key of each serving snapshot.
+SNAPSHOT_KEYS = {"word_counts": "word", "tag_counts": "tag", "calendar_index": "url", "distinctive_words": "word"}
+
+
+def release_report(spark: SparkSession, served: str, new: str) -> DataFrame:
+    """Rows of each serving snapshot in two releases, and the keys added, removed and changed.
+
+    A null key is a key.  Mean weights count as changed if they move by more than a billionth.
+    """
+    def compare(name: str, key: str) -> DataFrame:
+        sides = []
+        for new_side, path in enumerate((served, new)):
+            rows = spark.read.parquet(f"{path}/{name}")
+            sides.append(rows.select(F.col(key).alias("key"), F.lit(new_side == 1).alias("new"),
+                                     F.struct(*[c for c in rows.columns if c != key]).alias("value")))
+        keys = sides[0].unionByName(sides[1]).groupBy("key").agg(
+            F.max(F.when(~F.col("new"), F.col("value"))).alias("old"), F.max(F.when(F.col("new"), F.col("value"))).alias("now"))
+        same = F.col("old").eqNullSafe(F.col("now"))
+        if name == "distinctive_words":
+            same = F.abs(F.col("old.avg_tfidf") - F.col("now.avg_tfidf")) <= 1e-9 * F.abs("old.avg_tfidf")
+        old, now = F.col("old").isNotNull(), F.col("now").isNotNull()
+        return keys.agg(F.lit(name).alias("snapshot"), F.count_if(old).alias("served_rows"),
+                        F.count_if(now).alias("new_rows"), F.count_if(~old).alias("added"),
+                        F.count_if(~now).alias("removed"), F.count_if(old & now & ~same).alias("changed"))
+
+    return reduce(DataFrame.unionByName, [compare(name, key) for name, key in SNAPSHOT_KEYS.items()])
+
+
+__all__ = [n for n in dir() if n.endswith("_job")] + ["calendar_index", "release_report", "snapshots_from_records"]

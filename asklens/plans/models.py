@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,8 +14,9 @@ from asklens.functions.text import split_words
 from asklens.operators import tfidf, topics
 from asklens.operators.words import count_by, tag_occurrences, top_per_group
 from asklens.plans import common, jobs
-from asklens.session import path_exists, state_folder, table_path
+from asklens.session import state_folder, table_path
 from asklens.sinks import snapshot_overwrite
+from asklens.sinks.versions import next_version, release
 from asklens.sources.feed import ARCHIVE_TOPIC, feed_records, read_feed
 
 
@@ -80,7 +83,7 @@ def label_question_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.label_topics_job(
         spark, table_path(tables_dir, common.ARCHIVE), common.topic_model_path(spark, tables_dir),
         table_path(tables_dir, common.LABELS),
-        state_folder(spark, "labelled", table_path(tables_dir, common.ARCHIVE)))
+        next_version(spark, state_folder(spark, "labelled", table_path(tables_dir, common.ARCHIVE))))
 
 
 def label_catalog_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,7 +111,9 @@ def question_cluster_distances(spark: SparkSession, tables_dir: str) -> DataFram
 
 def cluster_sizes_by_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labelled questions per cluster with the cluster's catalogue name."""
-    labelled = label_question_topics(spark, tables_dir)
+    labelled = jobs.labelled_questions(
+        spark, table_path(tables_dir, common.ARCHIVE), common.topic_model_path(spark, tables_dir),
+        table_path(tables_dir, common.LABELS))
     return labelled.groupBy("prediction", "label_text").agg(
         F.count(F.lit(1)).alias("questions"))
 
@@ -140,49 +145,52 @@ def cluster_representative_questions(spark: SparkSession, tables_dir: str) -> Da
     return ranked.select("prediction", F.col("rank").cast("int"), "question", "squared_error")
 
 
-def kmeans_k_sweep(spark: SparkSession, tables_dir: str, ks: range = range(2, 21)) -> DataFrame:
+def kmeans_k_sweep(spark: SparkSession, tables_dir: str, ks: range = range(2, 21), at_once: int = 4) -> DataFrame:
     """Loss of the topic model for each k, recomputed against the final centres.
 
-    Features are computed once and persisted for all fits.
+    Features are computed once and persisted for all fits, of which several run at a time.
     """
     rows = topics.training_rows(common.records(spark, tables_dir)).select("question")
     feats = Pipeline(stages=topics.feature_stages()).fit(rows)
     featurised = feats.transform(rows).select(topics.FEATURES_COL).persist(
         StorageLevel.MEMORY_AND_DISK)
-    out = []
+
+    def fit(k: int) -> tuple:
+        km = topics.fit_kmeans(featurised, k=k)
+        errs = topics.squared_errors(spark, PipelineModel(stages=[km]), km.transform(featurised))
+        r = topics.loss(errs, k).first()
+        return k, r["rows"], r["loss"]
+
     try:
-        for k in ks:
-            km = KMeans(k=k, seed=topics.SEED, maxIter=topics.MAX_ITER,
-                        featuresCol=topics.FEATURES_COL, predictionCol="prediction").fit(featurised)
-            model = PipelineModel(stages=[km])
-            errs = topics.squared_errors(spark, model, km.transform(featurised))
-            r = topics.loss(errs, k).first()
-            out.append((int(k), int(r["rows"]), None if r["loss"] is None else float(r["loss"])))
+        featurised.count()
+        with ThreadPoolExecutor(at_once) as pool:
+            out = list(pool.map(inheritable_thread_target(spark)(fit), ks))
     finally:
         featurised.unpersist()
     return spark.createDataFrame(out, "k int, rows bigint, loss double")
 
 
-def cluster_assignment_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Questions whose topic changes if the served model gives way to a retrained one.
-
-    The retrained model also learns from the archive topic's messages.  It is fitted once and saved
-    beside the served model, which stays as it is.  The share of rows that change is stored there too.
-    """
+def _retrain(spark: SparkSession, tables_dir: str) -> str:
+    """Fit a candidate on the archive and the archive topic's messages; the folder that holds it."""
     archive = table_path(tables_dir, common.ARCHIVE)
-    served = common.topic_model(spark, tables_dir)
-    base = state_folder(spark, "topic-model-retrained", archive, per_version=True)
-    if not path_exists(spark, f"{base}/scored/_SUCCESS"):  # written after the whole model
-        recent = feed_records(read_feed(spark, table_path(tables_dir, common.FEED)).where(
-            F.col("topic") == ARCHIVE_TOPIC)).select("question")
-        rows = common.records(spark, tables_dir).select("question").unionByName(recent)
-        topics.fit_topic_model(topics.training_rows(rows)).write().overwrite().save(f"{base}/model")
-    retrained = PipelineModel.load(f"{base}/model")
-    snapshot_overwrite(topics.scored_by_both(common.records(spark, tables_dir), served, retrained),
-                       f"{base}/scored")
-    scored = spark.read.parquet(f"{base}/scored")
-    changed = topics.changed_assignments(scored, topics.K)
-    share = changed.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("changed")).join(
-        scored.agg(F.sum("rows").alias("rows")))
-    snapshot_overwrite(share.withColumn("share", F.col("changed") / F.col("rows")), f"{base}/share")
-    return changed
+    recent = feed_records(read_feed(spark, table_path(tables_dir, common.FEED)).where(
+        F.col("topic") == ARCHIVE_TOPIC)).select("question")
+    rows = common.records(spark, tables_dir).select("question").unionByName(recent)
+    target = next_version(spark, state_folder(spark, "topic-model-candidate", archive))
+    jobs.retrain_topic_model_job(spark, rows, common.topic_model_path(spark, tables_dir),
+                                 table_path(tables_dir, common.LABELS), target)
+    release(spark, target)
+    return target
+
+
+def retrain_topic_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Retrain the topic model with the messages archived since; a row for each cluster of the candidate."""
+    return spark.read.parquet(f"{_retrain(spark, tables_dir)}/report")
+
+
+def cluster_assignment_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Questions whose topic changes if the served model gives way to one retrained on all messages so far."""
+    candidate = _retrain(spark, tables_dir)
+    return jobs.compare_topic_models_job(spark, table_path(tables_dir, common.ARCHIVE),
+                                         common.topic_model_path(spark, tables_dir), f"{candidate}/model",
+                                         f"{candidate}/comparison")

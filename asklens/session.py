@@ -64,6 +64,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def complete_folders(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    """Numbers of the folders ``<prefix>N`` under ``path`` that are completely written, ascending."""
+    fs_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = fs_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(fs_path(path)):
+        return []
+    names = [s.getPath().getName() for s in fs.listStatus(fs_path(path))]
+    return sorted(int(n.removeprefix(prefix)) for n in names if n.startswith(prefix)
+                  and fs.exists(fs_path(f"{path}/{n}/_SUCCESS")))
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that the caller has written itself in this run."""
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
