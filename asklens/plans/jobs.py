@@ -149,7 +149,7 @@ def retrain_topic_model_job(spark: SparkSession, records: DataFrame, served_path
     served = PipelineModel.load(served_path)
     topics.fit_topic_model(topics.training_rows(records).select("question")).write().save(f"{target}/model")
     candidate = PipelineModel.load(f"{target}/model")
-    snapshot_overwrite(topics.scored_by_both(spark, records, served, candidate), f"{target}/scored")
+    snapshot_overwrite(topics.scored_by_both(records, served, candidate), f"{target}/scored")
     scored = spark.read.parquet(f"{target}/scored")
     clusters = [len(topics.kmeans_stage(m).clusterCenters()) for m in (served, candidate)]
     matched = topics.matched_clusters(scored, max(clusters))
@@ -182,7 +182,7 @@ def compare_topic_models_job(spark: SparkSession, archive_path: str, served_path
     """
     served, candidate = PipelineModel.load(served_path), PipelineModel.load(candidate_path)
     records = archive_records(spark, archive_path, archive_format)
-    snapshot_overwrite(topics.scored_by_both(spark, records, served, candidate), f"{target}/scored")
+    snapshot_overwrite(topics.scored_by_both(records, served, candidate), f"{target}/scored")
     scored = spark.read.parquet(f"{target}/scored")
     changed = topics.changed_assignments(
         scored, max(len(topics.kmeans_stage(m).clusterCenters()) for m in (served, candidate)))

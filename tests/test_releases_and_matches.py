@@ -3,7 +3,8 @@
 import json
 import re
 
-import pandas as pd
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
