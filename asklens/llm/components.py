@@ -17,7 +17,7 @@ def _large_star(links: DataFrame) -> DataFrame:
     both = links.union(links.select(F.col("low").alias("high"), F.col("high").alias("low")))
     least = (both.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least"), F.count("*").alias("rows"))
              .select("low", F.least("low", "least").alias("least"), "rows").checkpoint())
-    return join_evenly(links, least, "low", "rows").select("high", F.col("least").alias("low")).distinct()
+    return join_evenly(links, least, "low", "rows").select("high", F.col("least").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
@@ -28,6 +28,14 @@ def _small_star(links: DataFrame) -> DataFrame:
     return moved.union(least.select(F.col("node").alias("high"), F.col("least").alias("low"))).distinct()
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """True when every node either hangs on one smaller node or holds others, and none does both."""
+    ends = links.select("high", F.lit(1).alias("hangs"), F.lit(0).alias("holds")).union(
+        links.select("low", F.lit(0), F.lit(1)))
+    return ends.groupBy("high").agg(F.sum("hangs").alias("hangs"), F.max("holds").alias("holds")).filter(
+        "hangs > 1 or hangs = 1 and holds = 1").isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of the two-column link table ``links``.
 
@@ -39,11 +47,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     stars = (links.filter(F.col(a) != F.col(b))
              .select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
              .distinct().checkpoint())
-    before = None
-    while True:
-        state = stars.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
-        if state == before:
-            return stars.select(F.col("high").alias("node"), F.col("low").alias("component")).union(
-                stars.select("low", "low").distinct())
-        before = state
-        stars = _small_star(_large_star(stars)).checkpoint()
+    while not _are_stars(stars):
+        stars = _small_star(_large_star(stars).checkpoint()).checkpoint()
+    return stars.select(F.col("high").alias("node"), F.col("low").alias("component")).union(
+        stars.select("low", "low").distinct())

@@ -27,9 +27,9 @@ PART_ROWS = 500
 KEY_BITS, FILTER_BITS = 16, 1 << 27
 #: Bits that one value of Spark's bitmap functions holds.
 BITMAP_BITS = 1 << 15
-#: A key with more than this share of all rows is heavy; there can't be more than 1000 of those.  Their
-#: rows are dealt out over so many salts in a join.
-HEAVY_SHARE, SALTS = 0.001, 128
+#: In a join, rows of the keys that have most are dealt out over so many salts.  Any other key has less
+#: than one in ``HEAVY_KEYS`` of all rows, or less than ``HEAVY_ROWS``.
+HEAVY_KEYS, HEAVY_ROWS, SALTS = 1000, 500, 128
 
 #: From texts to their weighted shingle sets.
 Shingler = Callable[[list[str]], tuple[list[np.ndarray], list[np.ndarray]]]
@@ -73,9 +73,11 @@ def join_evenly(rows: DataFrame, table: DataFrame, key: str, count: str) -> Data
     ``table`` should be stored.  Its column ``count`` says how many of ``rows`` have the key; the result
     is without it and has the key once.
     """
-    total = table.agg(F.coalesce(F.sum(count), F.lit(0))).first()[0]
-    heavy = [r[0] for r in table.filter(F.col(count) > HEAVY_SHARE * total).select(key).collect()]
-    is_heavy = F.col(key).isin(heavy) if heavy else F.lit(False)
+    heavy = [r[0] for r in table.filter(F.col(count) > HEAVY_ROWS).orderBy(F.desc(count)).limit(HEAVY_KEYS)
+             .select(key).collect()]
+    if not heavy:
+        return rows.join(table.drop(count), key)
+    is_heavy = F.col(key).isin(heavy)
     salts = F.when(is_heavy, F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))
     salt = F.when(is_heavy, F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS)).cast("int")).otherwise(0)
     return (rows.withColumn("_salt", salt).join(table.drop(count).withColumn("_salt", F.explode(salts)), [key, "_salt"])
