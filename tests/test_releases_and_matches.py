@@ -1,8 +1,5 @@
 """Matching, tag suggestions, releases, range counts and retraining against plain Python."""
 
-import json
-import re
-
 import os
 
 import pytest
