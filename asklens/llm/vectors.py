@@ -33,13 +33,15 @@ SUBSPACE, CODEWORDS = 8, 256
 PROBE_DEVIATIONS = 3.0
 #: Vectors of a list, and queries to it, that a task compares at once.
 PART_VECTORS = 2048
+#: Vectors whose distances to all lists are held at once: 16 MB for ``MOST_LISTS``.
+BLOCK_VECTORS = 512
 
 
 def _centroids(points: np.ndarray, count: int, rounds: int = 8) -> np.ndarray:
     """K-means from evenly spread rows; an empty cluster keeps its centroid."""
     centroids = points[np.linspace(0, len(points) - 1, min(count, len(points))).astype(int)].copy()
     for _ in range(rounds):
-        nearest = _distances(points, centroids).argmin(axis=1)
+        nearest = _nearest(points, centroids)
         sizes = np.bincount(nearest, minlength=len(centroids))
         sums = np.stack([np.bincount(nearest, points[:, d], len(centroids)) for d in range(points.shape[1])], axis=1)
         centroids = np.where(sizes[:, None] > 0, sums / np.maximum(sizes, 1)[:, None], centroids)
@@ -51,12 +53,18 @@ def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.maximum((a * a).sum(axis=1)[:, None] - 2 * a @ b.T + (b * b).sum(axis=1), 0)
 
 
+def _nearest(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """The number of the centroid nearest to each point."""
+    return np.concatenate([_distances(points[i:i + BLOCK_VECTORS], centroids).argmin(axis=1)
+                           for i in range(0, len(points), BLOCK_VECTORS)])
+
+
 class ResidualIndex:
     """Coarse centroids, and codewords for each subspace of what they leave."""
 
     def __init__(self, sample: np.ndarray, lists: int, cosine: float):
         self.lists = _centroids(sample, lists)
-        residuals = sample - self.lists[_distances(sample, self.lists).argmin(axis=1)]
+        residuals = sample - self.lists[_nearest(sample, self.lists)]
         self.cuts = list(range(0, sample.shape[1], SUBSPACE)) + [sample.shape[1]]
         self.words = [_centroids(residuals[:, a:b], CODEWORDS) for a, b in zip(self.cuts, self.cuts[1:])]
         self.radius = np.sqrt(2 - 2 * cosine)
@@ -91,6 +99,39 @@ class ResidualIndex:
         return np.sqrt(total) <= self.radius + errors + 1e-3
 
 
+class IndexByLength:
+    """One index for each length of vectors in a sample; their lists are numbered through.
+
+    A length that the sample lacks has one list, without codes, in which every vector is a candidate.
+    """
+
+    def __init__(self, sample: pd.Series, lists: int, cosine: float):
+        self.indexes, self.starts, start = {}, {}, 0
+        for length, vectors in sample.groupby(sample.map(len)):
+            share = max(1, lists * len(vectors) // len(sample))
+            self.indexes[length] = ResidualIndex(unit_vectors(vectors), min(MOST_LISTS, share), cosine)
+            self.starts[length] = start
+            start += len(self.indexes[length].lists)
+
+    def place(self, vectors: pd.Series) -> pd.DataFrame:
+        """``list, codes, error, probes`` for vectors of one length."""
+        length = len(vectors.iloc[0])
+        if length not in self.indexes:
+            rows = [(-length, b"", 0.0, [-length])] * len(vectors)
+        else:
+            start = self.starts[length]
+            own, codes, errors, probes = self.indexes[length].place(unit_vectors(vectors))
+            rows = [(n + start, c.tobytes(), e, p + start) for n, c, e, p in zip(own, codes, errors, probes)]
+        return pd.DataFrame(rows, index=vectors.index, columns=["list", "codes", "error", "probes"])
+
+    def candidates(self, queries: np.ndarray, number: int, codes: np.ndarray, errors: np.ndarray) -> np.ndarray:
+        """Which vectors of list ``number`` may be similar to each query."""
+        length = queries.shape[1]
+        if length not in self.indexes:
+            return np.ones((len(queries), len(codes)), dtype=bool)
+        return self.indexes[length].candidates(queries, number - self.starts[length], codes, errors)
+
+
 def unit_vectors(values: pd.Series) -> np.ndarray:
     points = np.stack(values.to_numpy()).astype(np.float64)
     # Scaled first, so that squares of very large or small components stay in range.
@@ -109,30 +150,29 @@ def vector_classes(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
 
     ``n_links`` counts the other vectors found with at least this cosine, ``component_id`` is the
     smallest id reachable over such links, and the vector that bears it is kept.  Vectors that
-    are null, empty or zero or hold null or non-finite components link with nothing, as do those
-    whose length isn't the most common one.  Equal vectors are compared once and counted as often
-    as they come; repeated ids are vectors of their own but share what their id decides.
+    are null, empty or zero or hold null or non-finite components link with nothing, and vectors of
+    different lengths don't link.  Equal vectors are compared once and counted as often as they
+    come; repeated ids are vectors of their own but share what their id decides.
     """
     value = F.transform("embedding", lambda x: x.cast("double") + F.lit(0.0))  # -0.0 becomes 0.0
     rows = vectors.select("vec_id", value.alias("vector")).withColumn("fits", _comparable(F.col("vector")))
-    size = rows.filter("fits").groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    fits = F.col("fits") & (F.size("vector") == (size["n"] if size else 0))
-    rows = rows.select("vec_id", "vector", F.when(fits, F.xxhash64("vector")).alias("node"))
+    rows = rows.select("vec_id", "vector", F.when(F.col("fits"), F.xxhash64("vector")).alias("node"))
     distinct = (rows.filter("node is not null").groupBy("node", "vector")
                 .agg(F.min("vec_id").alias("least_id"), F.count("*").alias("copies")).checkpoint())
     ids = rows.select("vec_id", "node")
-    if not size:
+    sample = distinct.orderBy(F.xxhash64("node"), "node").limit(SAMPLE_VECTORS).select("vector").toPandas()
+    if sample.empty:
         return ids.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
                           F.lit(True).alias("kept"))
-    sample = distinct.orderBy(F.xxhash64("node"), "node").limit(SAMPLE_VECTORS).select("vector").toPandas()
-    lists = min(MOST_LISTS, max(1, distinct.count() // LIST_VECTORS))
-    index = vectors.sparkSession.sparkContext.broadcast(ResidualIndex(unit_vectors(sample["vector"]), lists, cosine))
+    lists = distinct.count() // LIST_VECTORS
+    index = vectors.sparkSession.sparkContext.broadcast(IndexByLength(sample["vector"], lists, cosine))
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            own, codes, errors, probes = index.value.place(unit_vectors(batch["vector"]))
-            yield batch[["node", "copies", "vector"]].assign(
-                list=own, codes=[c.tobytes() for c in codes], error=errors, probes=probes)
+            for _, rows in batch.groupby(batch["vector"].map(len)):
+                for start in range(0, len(rows), BLOCK_VECTORS):
+                    block = rows.iloc[start:start + BLOCK_VECTORS]
+                    yield block[["node", "copies", "vector"]].join(index.value.place(block["vector"]))
 
     placed = distinct.mapInPandas(place, "node long, copies long, vector array<double>, list int, codes binary, "
                                          "error double, probes array<int>").checkpoint()

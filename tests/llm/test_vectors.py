@@ -53,6 +53,20 @@ def test_classes_of_odd_rows(spark):
     assert np.mean(same) > 0.98
 
 
+def test_vectors_link_within_their_length(spark, monkeypatch):
+    """Made-up vectors; ones of rare lengths are missing from a small sample."""
+    monkeypatch.setattr(vectors, "SAMPLE_VECTORS", 8)
+    r = np.random.default_rng(3)
+    sizes = [16] * 80 + [5] * 6 + [7] * 4
+    rows = [(i, [float(x) for x in r.normal(size=n)], "x") for i, n in enumerate(sizes)]
+    rows += [(100 + i, [2.0 * x + 0.001 for x in v], "x") for i, v, _ in rows]
+    got = {x.vec_id: x for x in vectors.vector_classes(spark.createDataFrame(rows, SCHEMA)).collect()}
+    for length in set(sizes):
+        same = [(i, v) for i, v, _ in rows if len(v) == length]
+        links, component = plain_links([i for i, _ in same], np.array([v for _, v in same], np.float32).astype(float))
+        assert [(got[i].n_links, got[i].component_id) for i, _ in same] == list(zip(links, component))
+
+
 def test_uneven_directions_in_hundreds_of_lists(spark, monkeypatch):
     """Made-up vectors that vary in few directions, each with a near copy; links count at both ends."""
     monkeypatch.setattr(vectors, "LIST_VECTORS", 16)
