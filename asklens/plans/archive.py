@@ -21,9 +21,11 @@ from asklens.plans import common, jobs
 from asklens.session import run_folder, state_folder, table_path
 from asklens.sinks import publish, snapshot_overwrite, topic_messages
 from asklens.sinks.versions import next_version, release
-from asklens.sources.archive import read_archive
+from asklens.sources.archive import archive_stream, read_archive
 from asklens.sources.catalog import read_stop_words
 from asklens.sources.feed import ARCHIVE_TOPIC, feed_records, read_feed
+from asklens.streaming.counts import ArchiveCounts, read_archive_counts
+from asklens.streaming.sinks import await_all, start_upserts
 
 
 # DuckDB SQL over the stop_words table stating exactly what
@@ -260,6 +262,15 @@ def release_serving_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame
     return jobs.release_report(spark, served, new)
 
 
+def refresh_counts_from_new_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word, tag and monthly question counts, brought up to date from archive files not read before."""
+    base = state_folder(spark, "archive-counts", _archive(tables_dir), per_version=True)
+    query = start_upserts(archive_stream(spark, _archive(tables_dir)), ArchiveCounts(f"{base}/data"),
+                          f"{base}/checkpoint", "append", {"availableNow": True}, name="archive_counts")
+    await_all(spark, [query])
+    return read_archive_counts(spark, f"{base}/data", common.stop_list(spark, tables_dir))
+
+
 def heavy_hitter_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Content words making up at least 0.1% of all word occurrences.
 

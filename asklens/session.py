@@ -89,6 +89,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
 
 
+def stream_path(spark: SparkSession, path: str) -> str:
+    """``path`` as a file stream takes it: a folder, or a pattern that matches exactly one file."""
+    return path[:-1] + "[" + path[-1] + "]" if is_file(spark, path) else path
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Path of the Parquet table ``name`` inside ``tables_dir``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"

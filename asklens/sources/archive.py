@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from asklens.functions.records import ARCHIVE_SCHEMA, RECORD_SCHEMA, parse_records
+from asklens.session import stream_path
 
 
 def read_archive(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -20,6 +21,19 @@ def read_archive(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
     return reader.format(fmt).load(path).select("json_str")
 
 
+def archive_stream(spark: SparkSession, path: str, fmt: str = "parquet",
+                   files_per_batch: int | None = None) -> DataFrame:
+    """Rows ``(json_str)`` of the archive as a stream that takes each file once.
+
+    A file counts as new however old its time stamp is.  For that the stream keeps the name of every
+    file it has read, about 200 bytes each in the driver.
+    """
+    reader = spark.readStream.schema(ARCHIVE_SCHEMA).option("maxFileAge", "36500d")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.format(fmt).load(stream_path(spark, path)).select("json_str")
+
+
 def archive_records(spark: SparkSession, path: str, fmt: str = "parquet",
                     keep_text: bool = False) -> DataFrame:
     """Typed question records of the archive, one per archive row, repeats kept.

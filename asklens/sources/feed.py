@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from asklens.functions.records import FEED_SCHEMA, decode_payload, parse_records, strict_payload
-from asklens.session import is_file
+from asklens.session import stream_path
 
 LIVE_TOPIC = "qa.live"
 ARCHIVE_TOPIC = "qa.raw"
@@ -58,17 +58,12 @@ def message_stream(spark: SparkSession, source: str, topic: str | None = None,
         return raw.select(F.col("topic"), F.col("partition").alias("part_no"),
                           F.col("offset").alias("msg_offset"),
                           F.col("timestamp").alias("msg_ts"), F.col("value"))
-    path = source
-    if is_file(spark, path):
-        # A file stream source needs a folder or a pattern; a pattern that
-        # matches exactly this file keeps the single-file table readable.
-        path = path[:-1] + "[" + path[-1] + "]"
     reader = spark.readStream.schema(FEED_SCHEMA).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     for k, v in options.items():
         reader = reader.option(k, v)
-    stream = reader.load(path).select(*FEED_COLUMNS)
+    stream = reader.load(stream_path(spark, source)).select(*FEED_COLUMNS)
     if topic is not None:
         stream = stream.where(F.col("topic") == topic)
     return stream
