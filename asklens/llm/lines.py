@@ -7,11 +7,13 @@ exactly, and similar lines form components.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 
@@ -53,12 +55,18 @@ def line_sets(texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
     return [s for s, _ in sets], [n.astype(float) for _, n in sets]
 
 
+def _trimmed(line: Column) -> Column:
+    """Without white space at its ends.  Few lines have any, and trimming takes longer than looking."""
+    ends = [f(space) for space in WHITE_SPACE for f in (line.startswith, line.endswith)]
+    return F.when(reduce(or_, ends), F.btrim(line, F.lit(WHITE_SPACE))).otherwise(line)
+
+
 def _lines(docs: DataFrame) -> DataFrame:
     """``doc_id, doc_key, line_no, text, key`` for every line with text, without white space around it."""
     # The hash comes first: computed with the lines, it would take each line's whole document along.
     return (docs.select("doc_id", F.xxhash64("text").alias("doc_key"), "text")
             .select("doc_id", "doc_key", F.posexplode(F.split("text", "\n")))
-            .select("doc_id", "doc_key", F.col("pos").alias("line_no"), F.btrim("col", F.lit(WHITE_SPACE)).alias("text"))
+            .select("doc_id", "doc_key", F.col("pos").alias("line_no"), _trimmed(F.col("col")).alias("text"))
             .filter("text != ''").withColumn("key", F.xxhash64("text")))
 
 

@@ -35,11 +35,8 @@ HEAVY_KEYS, HEAVY_ROWS, SALTS = 1000, 500, 128
 Shingler = Callable[[list[str]], tuple[list[np.ndarray], list[np.ndarray]]]
 
 
-def likely_among(keys: DataFrame) -> Callable[[Column], Column]:
-    """Reduces an array of 64-bit hashes to those among ``keys``, and few others.
-
-    ``keys`` is read twice, so it should be stored.
-    """
+def _key_filter(keys: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
+    """Tells which 64-bit hashes are among ``keys``, a stored table; few others pass as well."""
     size = min(FILTER_BITS, max(BITMAP_BITS, 1 << (KEY_BITS * keys.count()).bit_length()))
     slot = F.col(keys.columns[0]).bitwiseAND(F.lit(size - 1)) + 1
     rows = (keys.groupBy(F.bitmap_bucket_number(slot).alias("part"))
@@ -49,11 +46,24 @@ def likely_among(keys: DataFrame) -> Callable[[Column], Column]:
         bits[part - 1] = np.frombuffer(value, dtype=np.uint8)
     shared = keys.sparkSession.sparkContext.broadcast(bits.ravel())
 
+    def hits(hashes: np.ndarray) -> np.ndarray:
+        at = hashes & (size - 1)
+        return (shared.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
+
+    return hits
+
+
+def likely_among(keys: DataFrame) -> Callable[[Column], Column]:
+    """Reduces an array of 64-bit hashes to those among ``keys``, and few others.
+
+    ``keys`` is read twice, so it should be stored.
+    """
+    among = _key_filter(keys)
+
     @F.arrow_udf(ArrayType(LongType()))
     def likely(values: pa.Array) -> pa.Array:
         sizes, hashes = np.diff(values.offsets.to_numpy()), values.flatten().to_numpy(zero_copy_only=False)
-        at = hashes & (size - 1)
-        hits = (shared.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
+        hits = among(hashes)
         left = np.bincount(np.repeat(np.arange(len(sizes)), sizes)[hits], minlength=len(sizes))
         ends = np.concatenate([[0], np.cumsum(left)]).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes[hits]))
@@ -63,8 +73,13 @@ def likely_among(keys: DataFrame) -> Callable[[Column], Column]:
 
 def likely_in(keys: DataFrame) -> Callable[[Column], Column]:
     """A test whether a 64-bit hash is among ``keys``: it holds for all that are, and for few others."""
-    likely = likely_among(keys)
-    return lambda value: F.size(likely(F.array(value))) > 0
+    among = _key_filter(keys)
+
+    @F.arrow_udf("boolean")
+    def likely(values: pa.Array) -> pa.Array:
+        return pa.array(among(values.to_numpy(zero_copy_only=False)))
+
+    return likely
 
 
 def join_evenly(rows: DataFrame, table: DataFrame, key: str, count: str) -> DataFrame:
