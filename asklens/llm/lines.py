@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 
 from asklens.llm.components import connected_components
-from asklens.llm.linking import followers, join_evenly, likely_in, similar_links
+from asklens.llm.linking import followers, join_evenly, likely_in, similar_links, stored
 from asklens.llm.shingles import blocks, char_shingles, mix
 from asklens.session import table_path
 
@@ -94,16 +94,16 @@ def _kept_places(docs: DataFrame) -> DataFrame:
     """``key, rows, first, kept`` for every different line: how often it comes, its first place, and that of its class."""
     signed = _signed(_lines(docs)).checkpoint()
     place = F.struct("doc_id", "line_no", "doc_key")
-    firsts = signed.groupBy("key").agg(F.min(place).alias("first"), F.sum("rows").alias("rows")).checkpoint()
+    firsts = stored(signed.groupBy("key").agg(F.min(place).alias("first"), F.sum("rows").alias("rows")))
 
-    pairs = followers(signed).checkpoint()
+    pairs = stored(followers(signed))
     compared = pairs.select("key").union(pairs.select("leader")).distinct()
     spot = F.xxhash64("key", "doc_id", "line_no", "doc_key")
     spots = firsts.join(compared, "key").select("key", "first.*").select("key", spot.alias("spot")).checkpoint()
     texts = _lines(docs).select("key", "text", spot.alias("spot"))
     # Where rows repeat id and text, a place isn't unique.
-    texts = (texts.filter(likely_in(spots.select("spot"))(F.col("spot"))).join(spots, ["key", "spot"])
-             .select("key", "text").dropDuplicates(["key"]).checkpoint())
+    texts = stored(texts.filter(likely_in(spots.select("spot"))(F.col("spot"))).join(spots, ["key", "spot"])
+                   .select("key", "text").dropDuplicates(["key"]))
     classes = connected_components(similar_links(pairs, texts, line_sets, SIMILARITY)).checkpoint()
     classes = classes.withColumnRenamed("node", "key")
     kept = classes.join(firsts, "key").groupBy("component").agg(F.min("first").alias("kept"), F.count("*").alias("_rows"))

@@ -35,6 +35,17 @@ HEAVY_KEYS, HEAVY_ROWS, SALTS = 1000, 500, 128
 Shingler = Callable[[list[str]], tuple[list[np.ndarray], list[np.ndarray]]]
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """``rows`` checkpointed, without the shuffle files that led to them.
+
+    Spark removes those once the garbage collector of its driver finds that nothing uses them.  With a
+    large heap that may take half an hour, so it is asked to look.
+    """
+    rows = rows.checkpoint()
+    rows.sparkSession.sparkContext._jvm.System.gc()
+    return rows
+
+
 def _key_filter(keys: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
     """Tells which 64-bit hashes are among ``keys``, a stored table; few others pass as well."""
     size = min(FILTER_BITS, max(BITMAP_BITS, 1 << (KEY_BITS * keys.count()).bit_length()))
@@ -106,11 +117,11 @@ def followers(bands: DataFrame) -> DataFrame:
     first, so that keys are moved only with those that come again.  Buckets are then found by grouped
     minima and a join, so that one that holds most keys is spread like any other.
     """
-    again = (bands.select(F.explode("bands").alias("band")).groupBy("band").count().filter("count > 1")
-             .select("band").checkpoint())
+    again = stored(bands.select(F.explode("bands").alias("band")).groupBy("band").count().filter("count > 1")
+                   .select("band"))
     rows = bands.select("key", F.explode(likely_among(again)(F.col("bands"))).alias("band"))
-    buckets = (rows.groupBy("band").agg(F.min("key").alias("leader"), F.max("key").alias("_last"), F.count("*").alias("rows"))
-               .filter("leader < _last").drop("_last").checkpoint())
+    buckets = rows.groupBy("band").agg(F.min("key").alias("leader"), F.max("key").alias("_last"), F.count("*").alias("rows"))
+    buckets = stored(buckets.filter("leader < _last").drop("_last"))
     return join_evenly(rows, buckets, "band", "rows").filter("leader < key").select("leader", "key").distinct()
 
 
