@@ -8,6 +8,8 @@ messages in that table form.  Downstream operators see one shape.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,20 +39,21 @@ def feed_records(feed: DataFrame, keep: tuple[str, ...] = ("topic", "part_no", "
 
 def message_stream(spark: SparkSession, source: str, topic: str | None = None,
                    fmt: str = "parquet", options: dict[str, str] | None = None,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
+                   max_files_per_trigger: int | None = None, partition: int | None = None) -> DataFrame:
     """A streaming DataFrame of messages in the feed's column layout.
 
     ``fmt="kafka"``: ``source`` is the bootstrap server list and ``topic`` the
     subscription; only the value is used downstream, starting offsets come from
     ``options`` (``latest`` by default, as a live consumer).  Any other format
     reads stored messages from ``source`` (a folder, or one file) and keeps the
-    rows of ``topic``.
+    rows of ``topic``.  With ``partition`` only that partition of the topic is read.
     """
     options = dict(options or {})
     if fmt == "kafka":
         reader = (spark.readStream.format("kafka")
                   .option("kafka.bootstrap.servers", source)
-                  .option("subscribe", topic)
+                  .option(*(("subscribe", topic) if partition is None else
+                            ("assign", json.dumps({topic: [partition]}))))
                   .option("startingOffsets", options.pop("startingOffsets", "latest")))
         for k, v in options.items():
             reader = reader.option(k, v)
@@ -66,6 +69,8 @@ def message_stream(spark: SparkSession, source: str, topic: str | None = None,
     stream = reader.load(stream_path(spark, source)).select(*FEED_COLUMNS)
     if topic is not None:
         stream = stream.where(F.col("topic") == topic)
+    if partition is not None:
+        stream = stream.where(F.col("part_no") == partition)
     return stream
 
 
