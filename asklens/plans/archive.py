@@ -15,6 +15,7 @@ from asklens.functions.records import encode_record
 from asklens.functions.text import VI_LOWER, clean_alnum, clean_cluster, clean_terms, split_words
 from asklens.operators import records as rec_ops
 from asklens.operators import words
+from asklens.operators.compounds import compound_counts
 from asklens.operators.tagging import suggest_tags
 from asklens.operators.words import count_by, rank_by_count, tag_occurrences, top_per_group
 from asklens.plans import common, jobs
@@ -229,6 +230,12 @@ def compound_word_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rank_by_count(words.compound_words(distinct, "text"), "score", key="phrase")
 
 
+def compound_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ranked content words over all archived questions, with compounds of two syllables kept whole."""
+    texts = common.records(spark, tables_dir).select(clean_alnum(F.col("question")).alias("text"))
+    return rank_by_count(compound_counts(texts, common.stop_list(spark, tables_dir)), key="word")
+
+
 def question_edit_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The distinct question texts and tag sets of every re-crawled URL, in crawl order."""
     return rec_ops.edit_versions(common.records(spark, tables_dir))
