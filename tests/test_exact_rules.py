@@ -2,12 +2,15 @@
 
 import json
 import os
+import time
 
+import brute
 import pytest
 from pyspark.sql import functions as F
 
 from asklens.functions.dates import created_at
 from asklens.functions.records import parse_records
+from asklens.functions.text import ALNUM_ALPHABET, CLUSTER_ALPHABET, LETTER_ALPHABET, clean_cluster
 from asklens.operators import listings as lst
 from asklens.operators.records import fault_kind, quality_summary
 from asklens.operators.topics import with_labels
@@ -131,3 +134,29 @@ def test_a_failure_stops_the_others(spark, scratch, stream):
     with pytest.raises(Exception, match="made-up fault"):
         await_all(spark, [going, failing])
     assert not going.isActive
+
+
+def test_alphabets_hold_their_characters(spark):
+    chars = [chr(c) for c in range(0x11000) if not 0xD800 <= c < 0xE000]
+    alphabets = {"alnum": (ALNUM_ALPHABET, brute.ALNUM), "letters": (LETTER_ALPHABET, brute.LETTERS),
+                 "cluster": (CLUSTER_ALPHABET, brute.CLUSTER)}
+    rows = spark.createDataFrame([(c,) for c in chars], "c string")
+    for alphabet, want in alphabets.values():
+        assert {r.c for r in rows.where(F.col("c").rlike(f"^[{alphabet}]$")).collect()} == set(want)
+
+
+def test_cleaning_takes_little_longer_than_a_plain_replacement(spark):
+    text = "Hồ sơ tách thửa sổ hồng năm 2019 cần những giấy tờ gì ở quận Tân Bình? "
+    rows = spark.range(20_000).select(F.concat(F.lit(text * 4), "id").alias("q")).cache()
+    rows.count()
+
+    def seconds(cleaned):
+        took = []
+        for _ in range(4):
+            start = time.perf_counter()
+            rows.select(cleaned).write.format("noop").mode("overwrite").save()
+            took.append(time.perf_counter() - start)
+        return min(took)
+
+    plain = seconds(F.trim(F.lower(F.regexp_replace("q", "[^a-z]+", " "))))
+    assert seconds(clean_cluster(F.col("q"))) < 4 * plain
