@@ -67,6 +67,23 @@ def test_suggested_tags(spark):
     assert suggest_tags(nothing).count() == 0
 
 
+def test_tag_suggestions_read_the_records_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    # Made-up questions: every third has no tag.
+    rows = spark.range(300).select(
+        F.concat(F.lit("u"), "id").alias("url"), F.concat(F.lit("thuế đất "), F.col("id") % 7).alias("question"),
+        F.when(F.col("id") % 3 > 0, F.array(F.lit("đất"))).alias("tags"))
+    got = suggest_tags(rows.mapInPandas(counted, rows.schema)).collect()
+    assert sum(g.role == "untagged" for g in got) == 100 and {g.tag for g in got} == {"đất"}
+    assert read.value == 300
+
+
 def test_versions(spark, scratch):
     base = f"{scratch}/snapshot"
     assert served_version(spark, base) is None
