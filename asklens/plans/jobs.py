@@ -96,11 +96,12 @@ def train_topic_model_job(spark: SparkSession, archive_path: str, model_path: st
     ``predictions_path`` the scored training rows (with tags and squared
     error) are also stored, for the cluster reports.
     """
-    rows = topics.training_rows(archive_records(spark, archive_path, archive_format)).select("question", "tags")
+    records = archive_records(spark, archive_path, archive_format).select("question", "tags")
+    rows = topics.training_rows(topics.spread(records))
     # The rows are parsed and featurised once; fitting and scoring both read
     # the persisted features.
     features = Pipeline(stages=topics.feature_stages()).fit(rows)
-    featurised = features.transform(rows).persist(StorageLevel.MEMORY_AND_DISK)
+    featurised = features.transform(rows).drop(topics.TOKENS_COL).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         km = topics.fit_kmeans(featurised, k=k, seed=seed, max_iter=max_iter)
         model = PipelineModel(stages=[*features.stages, km])
@@ -147,7 +148,7 @@ def retrain_topic_model_job(spark: SparkSession, records: DataFrame, served_path
     many questions the cluster has, how many agree, and their squared distances to its centre.
     """
     served = PipelineModel.load(served_path)
-    topics.fit_topic_model(topics.training_rows(records).select("question")).write().save(f"{target}/model")
+    topics.fit_topic_model(topics.training_rows(topics.spread(records.select("question")))).write().save(f"{target}/model")
     candidate = PipelineModel.load(f"{target}/model")
     snapshot_overwrite(topics.scored_by_both(records, served, candidate), f"{target}/scored")
     scored = spark.read.parquet(f"{target}/scored")

@@ -5,6 +5,9 @@ from collections import Counter
 
 import brute
 from conftest import archive_texts, stop_set
+from pyspark.sql import functions as F
+
+from asklens.operators import topics
 from asklens.plans import archive, models
 
 
@@ -79,3 +82,10 @@ def test_topic_labels_come_from_the_catalogue(spark, tables_dir):
     assert rows and all(r["label_text"] == names.get(r["prediction"], "Unknown") for r in rows)
     sizes = models.cluster_sizes_by_label(spark, tables_dir).collect()
     assert sum(r["questions"] for r in sizes) == len(rows)
+
+
+def test_a_large_file_is_spread_over_many_tasks(spark):
+    rows = spark.range(1000).coalesce(1).select(F.col("id").cast("string").alias("question"))
+    parts = topics.spread(rows, part_rows=50).rdd.glom().collect()
+    assert max(map(len, parts)) <= 60
+    assert sorted(int(r.question) for p in parts for r in p) == list(range(1000))
