@@ -1,6 +1,7 @@
 """Matching, tag suggestions, releases, range counts and retraining against plain Python."""
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -48,6 +49,21 @@ def test_matches_of_odd_questions(spark):
     assert matching.best_matches(new.limit(0), known).count() == matching.best_matches(new, known.limit(0)).count() == 0
 
 
+def test_questions_built_from_the_same_phrases_meet_few_others(spark):
+    # Made-up word sets: each has one of three openings, a rare name, and ten of twenty common words.
+    rng = random.Random(5)
+    common = [f"c{i}" for i in range(20)]
+    sets = [sorted({f"o{i % 3}", f"name{i % 150}", *rng.sample(common, 10 + i % 4)}) for i in range(3000)]
+    sets += [sorted({*s, "x"}) for s in sets[:50]] + [["a", "b"], ["a", "b", "c", "d"], [f"w{i}" for i in range(400)]]
+    asked = [s[1:] for s in sets[::40] if len(s) > 5] + [["a", "b"], ["a", "b", "c", "d", "e"], [f"w{i}" for i in range(330)]]
+    tables = [spark.createDataFrame(list(enumerate(t)), "id bigint, words array<string>") for t in (asked, sets)]
+    found = {tuple(r) for r in matching.similar_candidates(*tables).collect()}
+    words = [[set(s) for s in t] for t in (asked, sets)]
+    similar = {(i, j) for i, a in enumerate(words[0]) for j, b in enumerate(words[1]) if len(a & b) >= 0.8 * len(a | b)}
+    assert similar <= found and len(similar) > 75
+    assert len(found) < 0.02 * len(asked) * len(sets)
+
+
 def test_suggested_tags(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     latest = {r.url: r for r in archive.latest_record_per_url(spark, folder).collect()}
