@@ -148,9 +148,18 @@ def retrain_topic_model_job(spark: SparkSession, records: DataFrame, served_path
     many questions the cluster has, how many agree, and their squared distances to its centre.
     """
     served = PipelineModel.load(served_path)
-    topics.fit_topic_model(topics.training_rows(topics.spread(records.select("question")))).write().save(f"{target}/model")
-    candidate = PipelineModel.load(f"{target}/model")
-    snapshot_overwrite(topics.scored_by_both(records, served, candidate), f"{target}/scored")
+    rows = topics.training_rows(topics.spread(records.select("question")))
+    # As in the first training, the rows are parsed and featurised once, for fitting and for both models' scores.
+    features = Pipeline(stages=topics.feature_stages()).fit(rows)
+    featurised = features.transform(rows).select("question", topics.FEATURES_COL).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        PipelineModel(stages=[*features.stages, topics.fit_kmeans(featurised)]).write().save(f"{target}/model")
+        candidate = PipelineModel.load(f"{target}/model")
+        scored = topics.score_features(featurised.withColumn("rows", F.lit(1)), served, candidate)
+        texts = scored.groupBy([c for c in scored.columns if c != "rows"]).agg(F.sum("rows").alias("rows"))
+        snapshot_overwrite(texts, f"{target}/scored")
+    finally:
+        featurised.unpersist()
     scored = spark.read.parquet(f"{target}/scored")
     clusters = [len(topics.kmeans_stage(m).clusterCenters()) for m in (served, candidate)]
     matched = topics.matched_clusters(scored, max(clusters))

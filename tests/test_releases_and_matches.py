@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from asklens.functions.text import clean_alnum
 from asklens.operators import matching, records
 from asklens.operators.tagging import suggest_tags
-from asklens.plans import archive, common, feed, live, models
+from asklens.plans import archive, common, feed, jobs, live, models
+from asklens.session import state_folder
 from asklens.sinks.versions import next_version, release, served_version
 
 
@@ -165,6 +166,24 @@ def test_retrained_model(spark, tables_dir):
     assert all(g.label_text == names.get(g.served_prediction, "Unknown") for g in got)
 
 
+def test_retraining_parses_the_questions_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    questions = common.records(spark, folder).select("question").where("question is not null")
+    target = next_version(spark, state_folder(spark, "retrained-once", folder))
+    report = jobs.retrain_topic_model_job(spark, questions.mapInPandas(counted, "question string"),
+                                          common.topic_model_path(spark, folder), f"{folder}/label_catalog.parquet", target)
+    rows = questions.count()
+    assert report.agg(F.sum("questions")).first()[0] == rows
+    assert read.value == 2 * rows  # the other pass only counts them
+
+
 def test_k_sweep_agrees_with_the_model(spark, tables_dir):
     loss = models.topic_model_loss(spark, tables_dir).first()
     sweep = {r.k: r for r in models.kmeans_k_sweep(spark, tables_dir, range(9, 12)).collect()}
