@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from asklens.functions.dates import created_at
 from asklens.functions.records import parse_records
-from asklens.functions.text import ALNUM_ALPHABET, CLUSTER_ALPHABET, LETTER_ALPHABET, clean_cluster
+from asklens.functions.text import ALNUM_ALPHABET, CLUSTER_ALPHABET, LETTER_ALPHABET, clean_alnum, clean_cluster
 from asklens.operators import listings as lst
 from asklens.operators.records import fault_kind, quality_summary
 from asklens.operators.topics import with_labels
@@ -145,6 +145,25 @@ def test_alphabets_hold_their_characters(spark):
         assert {r.c for r in rows.where(F.col("c").rlike(f"^[{alphabet}]$")).collect()} == set(want)
 
 
+TITLE = "Hồ sơ tách thửa sổ hồng năm 2019 cần những giấy tờ gì ở quận Tân Bình? "
+
+
+def shortest(rows):
+    took = []
+    for _ in range(4):
+        start = time.perf_counter()
+        rows.write.format("noop").mode("overwrite").save()
+        took.append(time.perf_counter() - start)
+    return min(took)
+
+
+def test_a_large_alphabet_costs_less_than_in_java(spark):
+    rows = spark.range(4_000).select(F.concat(F.lit(TITLE * 4), "id").alias("q")).cache()
+    rows.count()
+    java = shortest(rows.select(F.trim(F.lower(F.regexp_replace("q", f"[^{ALNUM_ALPHABET}]+", " ")))))
+    assert shortest(rows.select(clean_alnum(F.col("q")))) < 0.8 * java
+
+
 def test_cleaning_takes_little_longer_than_a_plain_replacement(spark):
     text = "Hồ sơ tách thửa sổ hồng năm 2019 cần những giấy tờ gì ở quận Tân Bình? "
     rows = spark.range(20_000).select(F.concat(F.lit(text * 4), "id").alias("q")).cache()
