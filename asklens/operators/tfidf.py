@@ -9,18 +9,20 @@ then word.  A word's weight in a document is ``tf * ln((N + 1) / (df + 1))``,
 and its mean weight over the documents containing it has the closed form
 ``(cf / df) * ln((N + 1) / (df + 1))``, so no vectors are materialised.
 
-Term statistics come from one aggregation with partial counts: each token
-occurrence contributes to ``cf`` and its first occurrence in a document to
-``df``.  The vocabulary is bounded by its cap, which is what makes it safe
+Terms are counted inside each document first, so term statistics come from
+one aggregation with partial counts of ``(word, tf)`` rows.  The vocabulary is bounded by its cap, which is what makes it safe
 to broadcast for the per-document lookups.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from asklens.functions.text import clean_letters, split_words
+from asklens.functions.text import clean_letters
 from asklens.operators.indexing import global_index
 from asklens.sources.catalog import StopList
 
@@ -28,33 +30,39 @@ VOCAB_SIZE = 22_300
 MIN_DF = 3
 
 
+def term_counts(text: Column, stop: StopList) -> Column:
+    """The different terms of a cleaned text, stop words left out, each with ``tf``: how often the text has it."""
+    dropped = ["", *sorted(stop.words)]
+
+    @F.arrow_udf("array<struct<word:string,tf:bigint>>")
+    def counted(texts: pa.Array) -> pa.Array:
+        tokens = pc.split_pattern(texts, " ")
+        coded = pc.dictionary_encode(tokens.flatten())
+        words = len(coded.dictionary)
+        kept = ~pc.is_in(coded.dictionary, pa.array(dropped, "string")).to_numpy(zero_copy_only=False)
+        row, code = np.repeat(np.arange(len(texts)), np.diff(tokens.offsets.to_numpy())), coded.indices.to_numpy()
+        pairs, tf = np.unique((row * words + code)[kept[code]], return_counts=True)
+        ends = np.searchsorted(pairs, np.arange(len(texts) + 1) * words)
+        terms = pa.StructArray.from_arrays([coded.dictionary.take(pa.array(pairs % max(words, 1))), pa.array(tf, "int64")],
+                                           ["word", "tf"])
+        return pa.ListArray.from_arrays(pa.array(ends, "int32"), terms)
+
+    return counted(text)
+
+
 def documents(records: DataFrame, stop: StopList, text_col: str = "question",
               keep: tuple[str, ...] = ("question",)) -> DataFrame:
-    """``(doc_id, *keep, terms)``: one document per row with its term tokens.
+    """``(doc_id, *keep, terms)``: one document per row with its different terms and their counts.
 
     ``doc_id`` is unique per row and stable within one run.
     """
-    tokens = split_words(clean_letters(F.col(text_col)))
-    if stop.words:
-        stops = sorted(stop.words)
-        tokens = F.filter(tokens, lambda t: ~t.isin(stops))
     return records.select(F.monotonically_increasing_id().alias("doc_id"), *keep,
-                          tokens.alias("terms"))
+                          term_counts(clean_letters(F.col(text_col)), stop).alias("terms"))
 
 
 def term_runs(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """``(*keep, word, tf)``: each document's different terms and how often it has them.
-
-    The terms are sorted once; a term's count is the length of its run.
-    """
-    staged = docs.select(*keep, F.array_sort(F.filter("terms", lambda t: t != "")).alias("_t"))
-    starts = F.filter(F.sequence(F.lit(0), F.size("_t") - 1),
-                      lambda i: (i == 0) | (F.get("_t", i) != F.get("_t", i - 1)))
-    staged = staged.where(F.size("_t") > 0).select(*keep, "_t", starts.alias("_s"))
-    runs = F.transform("_s", lambda s, n: F.struct(
-        F.get("_t", s).alias("word"),
-        (F.coalesce(F.get("_s", n + 1), F.size("_t")) - s).cast("bigint").alias("tf")))
-    return staged.select(*keep, F.explode(runs).alias("_r")).select(*keep, "_r.*")
+    """``(*keep, word, tf)``: each document's different terms and how often it has them."""
+    return docs.select(*keep, F.inline("terms"))
 
 
 def term_statistics(docs: DataFrame) -> DataFrame:
@@ -81,7 +89,7 @@ def document_weights(docs: DataFrame, vocab: DataFrame, n_docs,
                      keep: tuple[str, ...] = ("question",)) -> DataFrame:
     """``(doc_id, *keep, word, tf, tfidf)`` for each vocabulary word of each document.
 
-    Term frequencies are counted inside each document's array, so documents
+    Term frequencies are counted inside each document, so documents
     are never shuffled; the vocabulary, which its cap bounds, is broadcast to them.
     """
     joined = term_runs(docs, ("doc_id", *keep)).join(F.broadcast(vocab.select("word", "df")), "word")

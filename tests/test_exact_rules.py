@@ -13,6 +13,7 @@ from asklens.functions.records import parse_records
 from asklens.functions.text import ALNUM_ALPHABET, CLUSTER_ALPHABET, LETTER_ALPHABET, clean_alnum, clean_cluster
 from asklens.operators import listings as lst
 from asklens.operators.records import fault_kind, quality_summary
+from asklens.operators.tfidf import documents, term_runs
 from asklens.operators.topics import with_labels
 from asklens.operators.words import word_counts
 from asklens.plans import models
@@ -164,6 +165,15 @@ def test_a_large_alphabet_costs_less_than_in_java(spark):
     assert shortest(rows.select(clean_alnum(F.col("q")))) < 0.8 * java
 
 
+def test_counting_terms_costs_little_more_than_splitting(spark):
+    rows = spark.range(20_000).select(F.concat(F.lit(TITLE * 4), "id").alias("q")).cache()
+    rows.count()
+    words = F.explode(F.split(F.trim(F.lower(F.regexp_replace("q", "[^a-z]+", " "))), " "))
+    counted = term_runs(documents(rows, StopList.of(["gì"]), "q", keep=()))
+    assert {(r.word, r.tf) for r in counted.limit(15).collect()} >= {("hồ", 4), ("sơ", 4)}
+    assert shortest(counted) < 3 * shortest(rows.select(words))
+
+
 def test_cleaning_takes_little_longer_than_a_plain_replacement(spark):
     text = "Hồ sơ tách thửa sổ hồng năm 2019 cần những giấy tờ gì ở quận Tân Bình? "
     rows = spark.range(20_000).select(F.concat(F.lit(text * 4), "id").alias("q")).cache()
