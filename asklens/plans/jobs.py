@@ -72,13 +72,20 @@ def tfidf_job(spark: SparkSession, archive_path: str, stop_words_path: str,
               target: str | None = None, vocab_size: int = tfidf.VOCAB_SIZE,
               min_df: int = tfidf.MIN_DF, fmt: str = "parquet",
               options: dict | None = None,
-              archive_format: str = "parquet") -> DataFrame:
-    """Words ranked by mean TF-IDF; the snapshot is written only when a target is given."""
+              archive_format: str = "parquet", statistics_path: str | None = None) -> DataFrame:
+    """Words ranked by mean TF-IDF; the snapshot is written only when a target is given.
+
+    With ``statistics_path`` the counts of all terms are stored too, so that later records can be added to them.
+    """
     stop = load_stop_list(spark, stop_words_path)
     recs = archive_records(spark, archive_path, archive_format)
     docs = tfidf.documents(recs, stop, keep=())
     n_docs = recs.count()
-    vocab = tfidf.vocabulary(tfidf.term_statistics(docs), vocab_size, min_df)
+    stats = tfidf.term_statistics(docs)
+    if statistics_path:
+        snapshot_overwrite(stats, statistics_path)
+        stats = spark.read.parquet(statistics_path)
+    vocab = tfidf.vocabulary(stats, vocab_size, min_df)
     ranked = rank_by_count(tfidf.mean_tfidf(vocab, n_docs), "avg_tfidf", key="word")
     if target:
         snapshot_overwrite(ranked, target, fmt, options)
@@ -244,7 +251,36 @@ def snapshots_from_records(spark: SparkSession, stop_words_path: str, target: st
     word_count_job(spark, stop_words_path=stop_words_path, target=f"{target}/word_counts", **stored)
     tag_count_job(spark, target=f"{target}/tag_counts", **stored)
     calendar_job(spark, target=f"{target}/calendar_index", **stored)
-    tfidf_job(spark, stop_words_path=stop_words_path, target=f"{target}/distinctive_words", **stored)
+    tfidf_job(spark, stop_words_path=stop_words_path, target=f"{target}/distinctive_words",
+              statistics_path=f"{target}/term_statistics", **stored)
+
+
+def refresh_with_added_records(spark: SparkSession, stop_words_path: str, earlier: str, added: DataFrame,
+                               target: str) -> None:
+    """Write under ``target`` what a refresh of the records under ``earlier`` and the added ones would give.
+
+    Words, tags and terms are counted in the added records only, and their counts joined to the earlier
+    ones, which must come from the same stop list.
+    """
+    snapshot_overwrite(added, f"{target}/added")
+    added = archive_records(spark, f"{target}/added", "records")
+    snapshot_overwrite(archive_records(spark, f"{earlier}/records", "records").unionByName(added), f"{target}/records")
+    records = archive_records(spark, f"{target}/records", "records")
+    stop = load_stop_list(spark, stop_words_path)
+
+    def summed(name: str, counts: DataFrame, key: str) -> DataFrame:
+        both = spark.read.parquet(f"{earlier}/{name}").unionByName(counts)
+        return both.groupBy(key).agg(*[F.sum(c).alias(c) for c in counts.columns if c != key])
+
+    snapshot_overwrite(rank_by_count(summed("word_counts", word_counts(added, stop), "word"), key="word"),
+                       f"{target}/word_counts")
+    snapshot_overwrite(rank_by_count(summed("tag_counts", tag_counts(added), "tag"), key="tag"), f"{target}/tag_counts")
+    snapshot_keyed(calendar_index(records), f"{target}/calendar_index", "url")
+    terms = tfidf.term_statistics(tfidf.documents(added, stop, keep=()))
+    snapshot_overwrite(summed("term_statistics", terms, "word"), f"{target}/term_statistics")
+    vocab = tfidf.vocabulary(spark.read.parquet(f"{target}/term_statistics"))
+    snapshot_overwrite(rank_by_count(tfidf.mean_tfidf(vocab, records.count()), "avg_tfidf", key="word"),
+                       f"{target}/distinctive_words")
 
 
 #: The key of each serving snapshot.
@@ -275,4 +311,5 @@ def release_report(spark: SparkSession, served: str, new: str) -> DataFrame:
     return reduce(DataFrame.unionByName, [compare(name, key) for name, key in SNAPSHOT_KEYS.items()])
 
 
-__all__ = [n for n in dir() if n.endswith("_job")] + ["calendar_index", "release_report", "snapshots_from_records"]
+__all__ = [n for n in dir() if n.endswith("_job")] + [
+    "calendar_index", "refresh_with_added_records", "release_report", "snapshots_from_records"]

@@ -136,6 +136,20 @@ def test_release(spark, tables_dir):
         len(old), len(more.keys() - old.keys()), 0, len(more.keys() & old.keys()))
 
 
+def test_added_records_give_what_a_whole_refresh_gives(spark, tables_dir, scratch):
+    stop_words = f"{tables_dir}/stop_words.parquet"
+    records = common.records(spark, tables_dir)
+    late = F.coalesce(F.crc32("question") % 3, F.lit(0)) == 0
+    records.write.parquet(f"{scratch}/whole/records")
+    records.where(~late).write.parquet(f"{scratch}/earlier/records")
+    for folder in ("whole", "earlier"):
+        jobs.snapshots_from_records(spark, stop_words, f"{scratch}/{folder}")
+    jobs.refresh_with_added_records(spark, stop_words, f"{scratch}/earlier", records.where(late), f"{scratch}/new")
+    report = jobs.release_report(spark, f"{scratch}/whole", f"{scratch}/new").collect()
+    assert len(report) == 4 and all(r.new_rows == r.served_rows > 0 for r in report)
+    assert not any(r.added or r.removed or r.changed for r in report)
+
+
 def test_questions_by_range(spark, tables_dir):
     dated = archive.question_calendar_parts(spark, tables_dir).where("url is not null and month_year is not null")
     urls = {}
